@@ -501,3 +501,11 @@ single AS (SELECT client_ip FROM cur GROUP BY client_ip HAVING count(*) = 1),
 agg AS (SELECT client_ip, count(*) AS rows, count(DISTINCT label) > 1 AS changed FROM client_flags GROUP BY client_ip)
 SELECT cur.client_ip, label, flagged_by, flagged_at, rows, changed
 FROM cur JOIN single USING (client_ip) JOIN agg USING (client_ip)"""
+
+
+def referrer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of pages in the referrer-to-page navigation graph."""
+    from hitlog.operators.pagerank import pagerank
+
+    edges = lines.referrer_edges(_logged(spark, data_dir, combined=True), read_log_files(spark, data_dir))
+    return pagerank(edges)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlog.functions.grammar import is_well_formed
-from hitlog.functions.urls import referrer_host
+from hitlog.functions.urls import referrer_host, referrer_path, url_path_no_fragment
 from hitlog.functions.values import (
     CLIENT_ERROR,
     SERVER_ERROR,
@@ -298,3 +298,23 @@ def label_in_force(client_flags: DataFrame) -> DataFrame:
         .select("client_ip", "label", "flagged_by", "flagged_at")
     )
     return current.join(per_client, "client_ip")
+
+
+def referrer_edges(logged: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Navigation edges ``src`` -> ``dst`` with weight ``w``: from the
+    referrer page (lower-cased host and path) to the requested page (the
+    file's site, lower-cased, and the URL path), one unit per logged request.
+    Requests are counted per file before the manifest join."""
+    ref = F.col("referrer")
+    src = F.concat(referrer_host(ref), referrer_path(ref))
+    per_file = (
+        logged.where(ref.isNotNull() & ref.contains("://"))
+        .groupBy("file_id", src.alias("src"), url_path_no_fragment(F.col("request_url")).alias("target_path"))
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
+    return (
+        per_file.join(_files(log_files, "site"), "file_id")
+        .select("src", F.concat(F.lower("site"), F.col("target_path")).alias("dst"), "w")
+        .groupBy("src", "dst")
+        .agg(F.sum("w").alias("w"))
+    )
