@@ -19,9 +19,9 @@ from hitlog.sinks.catalog import SKIP, TableStore
 from hitlog.sources.tables import read_access_lines, read_request_records
 
 
-def store_for(spark: SparkSession, data_dir: str) -> TableStore:
-    """The table store that holds the build of one input folder."""
-    return TableStore(spark, namespace=data_dir.rstrip("/"))
+def store_for(spark: SparkSession, data_dir: str, source: str = "access_lines") -> TableStore:
+    """The table store that holds the build of one input dataset."""
+    return TableStore(spark, namespace=f"{data_dir.rstrip('/')}/{source}")
 
 
 def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def build_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the collector's bronze-layout records into ``silver.access_logs``
     (skipped when the table exists) and return the table."""
-    store = store_for(spark, data_dir)
+    store = store_for(spark, data_dir, "request_records")
     layers.build_silver(store, read_request_records(spark, data_dir), SKIP)
     return store.read(layers.SILVER_TABLE)
 
@@ -183,3 +183,15 @@ CLIENT_ERROR_BY_DAY_OF_WEEK_SQL = SILVER_OF_LINES_SQL + """SELECT CAST(dayofweek
   count(*) AS error_count
 FROM silver WHERE response_category = 'Client Error'
 GROUP BY 1 ORDER BY error_count DESC, day_of_week ASC NULLS LAST"""
+
+# Row counts of the eight tables a build writes from the raw lines.
+BUILD_ALL_SQL = SILVER_OF_LINES_SQL + f"""SELECT 'bronze.access_logs' AS table_name, (SELECT count(*) FROM bronze) AS "rows"
+UNION ALL SELECT 'silver.access_logs', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'gold.top_10_client_ips', (SELECT least(10, count(DISTINCT client_ip)) FROM silver)
+UNION ALL SELECT 'gold.top_6_endpoints', (SELECT least(6, count(DISTINCT request_url)) FROM silver
+  WHERE request_url IS NOT NULL AND NOT regexp_matches(request_url, '{STATIC_URL_RE2}'))
+UNION ALL SELECT 'gold.distinct_client_ips_count', 1
+UNION ALL SELECT 'gold.distinct_days_count', 1
+UNION ALL SELECT 'gold.response_size_analysis', 1
+UNION ALL SELECT 'gold.client_error_by_day_of_week', (SELECT count(DISTINCT coalesce(dayofweek(timestamp_normalized), -1))
+  FROM silver WHERE response_category = 'Client Error')"""

@@ -14,7 +14,9 @@ from hitlog.plans.traffic import sampled_status_mix as _sampled_status_mix
 from hitlog.plans.traffic import with_event_date
 from hitlog.session import scratch_path
 
-TS = F.col("timestamp_normalized")
+def _ts():
+    return F.col("timestamp_normalized")
+
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_clients_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients per UTC date; the per-date sketches merge
     across days and parts."""
-    dated = with_event_date(silver_of(spark, data_dir)).where(TS.isNotNull())
+    dated = with_event_date(silver_of(spark, data_dir)).where(_ts().isNotNull())
     return approx_distinct_by(dated, "event_date", "client_ip", "approx_clients")
 
 

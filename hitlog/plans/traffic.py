@@ -26,7 +26,9 @@ from hitlog.functions.values import (
 )
 from hitlog.plans.gold import client_errors_by_weekday, endpoints
 
-TS = F.col("timestamp_normalized")
+def _ts():
+    return F.col("timestamp_normalized")
+
 # English weekday names, 1 = Sunday ... 7 = Saturday.
 WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
@@ -42,7 +44,7 @@ def _is(category: str) -> Column:
 def daily_requests(silver: DataFrame) -> DataFrame:
     """Per UTC date (NULL for unparsed times): requests, distinct clients,
     counted bytes, client and server errors."""
-    return silver.groupBy(utc_date(TS).alias("event_date")).agg(
+    return silver.groupBy(utc_date(_ts()).alias("event_date")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("client_ip").alias("distinct_clients"),
         F.sum(counted_size(F.col("response_size"))).alias("bytes"),
@@ -54,8 +56,8 @@ def daily_requests(silver: DataFrame) -> DataFrame:
 def hourly_traffic(silver: DataFrame) -> DataFrame:
     """Per UTC hour with traffic: requests, counted bytes, distinct clients."""
     return (
-        silver.where(TS.isNotNull())
-        .groupBy(utc_hour_start(TS).alias("hour_start"))
+        silver.where(_ts().isNotNull())
+        .groupBy(utc_hour_start(_ts()).alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.sum(counted_size(F.col("response_size"))).alias("bytes"),
@@ -88,14 +90,14 @@ def top_per_group(df: DataFrame, group: Column, key: str, n: int, count_name: st
 
 def top_clients_per_day(silver: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` busiest clients of each UTC date."""
-    dated = silver.where(TS.isNotNull())
-    return top_per_group(dated, utc_date(TS).alias("event_date"), "client_ip", n)
+    dated = silver.where(_ts().isNotNull())
+    return top_per_group(dated, utc_date(_ts()).alias("event_date"), "client_ip", n)
 
 
 def top_endpoints_per_day(silver: DataFrame, n: int = 6, extensions=STATIC_EXTENSIONS) -> DataFrame:
     """The ``n`` most requested non-file URLs of each UTC date."""
-    dated = endpoints(silver.where(TS.isNotNull()), extensions)
-    return top_per_group(dated, utc_date(TS).alias("event_date"), "request_url", n)
+    dated = endpoints(silver.where(_ts().isNotNull()), extensions)
+    return top_per_group(dated, utc_date(_ts()).alias("event_date"), "request_url", n)
 
 
 def endpoint_error_rates(silver: DataFrame, min_requests: int = 100) -> DataFrame:
@@ -128,8 +130,8 @@ def not_found_urls(silver: DataFrame, n: int = 20) -> DataFrame:
 def server_error_minutes(silver: DataFrame) -> DataFrame:
     """UTC minutes with at least one server error and their error share."""
     return (
-        silver.where(TS.isNotNull())
-        .groupBy(utc_minute(TS).alias("minute_start"))
+        silver.where(_ts().isNotNull())
+        .groupBy(utc_minute(_ts()).alias("minute_start"))
         .agg(F.count(F.lit(1)).alias("requests"), _count_if(_is(SERVER_ERROR)).alias("server_errors"))
         .where(F.col("server_errors") > 0)
         .withColumn("error_share", (F.col("server_errors") / F.col("requests")).cast("double"))
@@ -168,8 +170,8 @@ def size_stats_by_category(silver: DataFrame) -> DataFrame:
 def weekday_hour_client_errors(silver: DataFrame) -> DataFrame:
     """Client errors per UTC (weekday, hour of day)."""
     return (
-        silver.where(_is(CLIENT_ERROR) & TS.isNotNull())
-        .groupBy(utc_weekday(TS).alias("day_of_week"), utc_hour(TS).alias("hour"))
+        silver.where(_is(CLIENT_ERROR) & _ts().isNotNull())
+        .groupBy(utc_weekday(_ts()).alias("day_of_week"), utc_hour(_ts()).alias("hour"))
         .agg(F.count(F.lit(1)).alias("error_count"))
     )
 
@@ -188,7 +190,7 @@ def worst_client_error_weekday(silver: DataFrame) -> DataFrame:
 
 def unparseable_timestamps(silver: DataFrame) -> DataFrame:
     """Time texts that do not parse, with how often each occurs."""
-    return silver.where(TS.isNull()).groupBy("timestamp").agg(F.count(F.lit(1)).alias("requests"))
+    return silver.where(_ts().isNull()).groupBy("timestamp").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def utc_offset_text(timestamp: Column) -> Column:
@@ -199,7 +201,7 @@ def utc_offset_text(timestamp: Column) -> Column:
 def utc_offset_counts(silver: DataFrame) -> DataFrame:
     """Rows and parsed rows per UTC offset text."""
     return silver.groupBy(utc_offset_text(F.col("timestamp")).alias("utc_offset")).agg(
-        F.count(F.lit(1)).alias("requests"), F.count(TS).alias("parsed")
+        F.count(F.lit(1)).alias("requests"), F.count(_ts()).alias("parsed")
     )
 
 
@@ -207,9 +209,9 @@ def client_activity_span(silver: DataFrame) -> DataFrame:
     """Per client: rows, first and last parsed instant, active UTC dates."""
     return silver.groupBy("client_ip").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.min(TS).alias("first_seen"),
-        F.max(TS).alias("last_seen"),
-        F.count_distinct(utc_date(TS)).alias("active_days"),
+        F.min(_ts()).alias("first_seen"),
+        F.max(_ts()).alias("last_seen"),
+        F.count_distinct(utc_date(_ts())).alias("active_days"),
     )
 
 
@@ -217,7 +219,7 @@ def client_retention_per_day(silver: DataFrame) -> DataFrame:
     """Per UTC date: active clients, new ones (first seen that date) and
     returning ones.  Works on distinct (client, date) pairs, so a client's
     window holds at most one row per date however busy it is."""
-    pairs = silver.where(TS.isNotNull()).select("client_ip", utc_date(TS).alias("event_date")).distinct()
+    pairs = silver.where(_ts().isNotNull()).select("client_ip", utc_date(_ts()).alias("event_date")).distinct()
     first = F.min("event_date").over(Window.partitionBy("client_ip"))
     return (
         pairs.withColumn("first_date", first)
@@ -280,4 +282,4 @@ def decoded_endpoint_counts(silver: DataFrame) -> DataFrame:
 
 def with_event_date(silver: DataFrame) -> DataFrame:
     """Silver plus ``event_date``, the UTC date of its instant (NULL if none)."""
-    return silver.withColumn("event_date", utc_date(TS))
+    return silver.withColumn("event_date", utc_date(_ts()))

@@ -35,15 +35,15 @@ def build_session(master: str | None = None, app_name: str = "hitlog", **conf: s
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs that must cut lineage or keep streaming state write below it, so the
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
+    when neither is set, a folder below the warehouse is used.  Jobs that must cut lineage or keep streaming state write below it, so the
     data survives the loss of any executor.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
-        )
+        # The warehouse is shared storage on a cluster, so a folder below it
+        # is reachable from every executor as well.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
