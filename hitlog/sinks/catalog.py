@@ -57,6 +57,8 @@ class TableStore:
         self.namespace = re.sub(r"[^A-Za-z0-9_.-]", "_", namespace)
         self.root = f"{base}/hitlog_store/{self.namespace}"
         self.fmt = fmt
+        self._versions: dict | None = None
+        self._registered: set = set()
 
     # -- locations --------------------------------------------------------
     @property
@@ -79,27 +81,30 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def latest_commit(self, name: str):
-        log = self.commits()
-        if log is None:
-            return None
-        rows = (
-            log.where(F.col("table_name") == name)
-            .orderBy(F.col("committed_ms").desc(), F.col("path").desc())
-            .limit(1)
-            .collect()
-        )
-        return rows[0] if rows else None
+    def _latest(self) -> dict:
+        """Latest committed version per table, read once per store object
+        (one small job) and kept current by this object's own writes."""
+        if self._versions is None:
+            self._versions = {}
+            log = self.commits()
+            if log is not None:
+                for row in log.orderBy("committed_ms", "path").collect():
+                    parts = tuple(p for p in (row["partition_by"] or "").split(",") if p)
+                    self._versions[row["table_name"]] = (row["path"], parts)
+        return self._versions
 
     def exists(self, name: str) -> bool:
         """True when a complete version of ``name`` was committed."""
-        return self.latest_commit(name) is not None
+        return name in self._latest()
 
     # -- catalog ----------------------------------------------------------
     def ensure_database(self, db: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
 
     def _register(self, name: str, path: str, partition_by: Sequence[str] = ()) -> None:
+        if (name, path) in self._registered:
+            return
+        self._registered.add((name, path))
         db, table = split_name(name)
         self.ensure_database(db)
         self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
@@ -109,12 +114,11 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of ``name``; the catalog entry is pointed at them."""
-        last = self.latest_commit(name)
-        if last is None:
+        if not self.exists(name):
             raise LookupError(f"table {name} has no committed version in {self.root}")
-        parts = [p for p in (last["partition_by"] or "").split(",") if p]
-        self._register(name, last["path"], parts)
-        return self.spark.read.format(self.fmt).load(last["path"])
+        path, parts = self._latest()[name]
+        self._register(name, path, parts)
+        return self.spark.read.format(self.fmt).load(path)
 
     # -- writes -----------------------------------------------------------
     def write(
@@ -145,6 +149,7 @@ class TableStore:
             [(name, path, ",".join(partition_by), int(time.time() * 1000))], _COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self.commit_log)
+        self._latest()[name] = (path, tuple(partition_by))
         self._register(name, path, partition_by)
         return True
 

@@ -22,9 +22,20 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it arrives in fewer
+    partitions (a single large row group, say).  Parsing is CPU-bound, so a
+    cheap round-robin shuffle of the raw rows pays for itself; a scan that
+    is already split finely enough is returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines: ``file_id``, ``line_no``, ``value``, ``landed_at``."""
-    return read_dataset(spark, data_dir, ACCESS_LINES)
+    return spread(read_dataset(spark, data_dir, ACCESS_LINES))
 
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
