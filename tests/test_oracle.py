@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from hitlog.jobs import core, reports
+from hitlog.jobs import core, reports, streams
 from tests.conftest import data_root
 
 VIEWS = ("access_lines", "log_files", "request_records", "client_flags")
@@ -23,10 +23,12 @@ CASES = {
     "response_size_analysis": (core.response_size_analysis, core.RESPONSE_SIZE_ANALYSIS_SQL),
     "client_error_by_day_of_week": (core.client_error_by_day_of_week, core.CLIENT_ERROR_BY_DAY_OF_WEEK_SQL),
 }
-for _name in [n for n in dir(reports) if n.endswith("_SQL") and not n.startswith("_")]:
-    _job = _name[: -len("_SQL")].lower()
-    if getattr(getattr(reports, _job, None), "__module__", "") == reports.__name__:
-        CASES[_job] = (getattr(reports, _job), getattr(reports, _name))
+for _module in (reports, streams):
+    for _name in [n for n in dir(_module) if n.endswith("_SQL") and not n.startswith("_")]:
+        _job = _name[: -len("_SQL")].lower()
+        if getattr(getattr(_module, _job, None), "__module__", "") == _module.__name__:
+            CASES[_job] = (getattr(_module, _job), getattr(_module, _name))
+CASES["stream_sessions"] = (streams.stream_sessions, reports.CLIENT_SESSIONS_SQL)
 
 
 def _norm(v):
