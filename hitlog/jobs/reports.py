@@ -244,6 +244,11 @@ def error_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.error_rate_anomalies(_logged(spark, data_dir), read_log_files(spark, data_dir))
 
 
+def offset_mismatch_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, requests whose time offset differs from the server's."""
+    return lines.offset_mismatch_by_file(_logged(spark, data_dir), read_log_files(spark, data_dir))
+
+
 def label_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current analyst label per client."""
     return lines.label_in_force(read_client_flags(spark, data_dir))
@@ -494,6 +499,11 @@ FROM timed JOIN log_files f USING (file_id) WHERE ts IS NOT NULL GROUP BY 1, 2
 HAVING count(*) FILTER (WHERE response_category = 'Server Error') >= 10
    AND CAST(count(*) FILTER (WHERE response_category = 'Server Error') AS DOUBLE) / count(*) >= 0.2"""
 
+OFFSET_MISMATCH_BY_FILE_SQL = logged_ctes_sql() + """SELECT file_id, f.server, f.utc_offset, count(*) AS requests,
+  count(*) FILTER (WHERE (CASE WHEN contains("timestamp", ' ') THEN regexp_extract("timestamp", ' ([^ ]*)$', 1) END)
+                         IS DISTINCT FROM f.utc_offset) AS mismatched
+FROM logged JOIN log_files f USING (file_id) GROUP BY 1, 2, 3"""
+
 LABEL_IN_FORCE_SQL = """WITH d AS (SELECT DISTINCT * FROM client_flags),
 latest AS (SELECT client_ip, max(flagged_at) AS m FROM d GROUP BY client_ip),
 cur AS (SELECT d.* FROM d JOIN latest l ON d.client_ip = l.client_ip AND d.flagged_at = l.m),

@@ -1,7 +1,9 @@
 """From raw lines to bronze records.
 
-All work is a narrow, shuffle-free projection and filter over the line table,
-so parsing scales linearly with the number of input partitions.
+Parsing is a narrow, shuffle-free filter and projection over the line table,
+so it scales linearly with the number of input partitions.  Counting each
+landed line position once (:func:`first_landing`) is the only step here
+that shuffles, on the line position.
 """
 
 from __future__ import annotations

@@ -318,3 +318,20 @@ def referrer_edges(logged: DataFrame, log_files: DataFrame) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.sum("w").alias("w"))
     )
+
+
+def offset_mismatch_by_file(logged: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Per listed file with logged requests: the offset its server declares,
+    its requests, and how many carry another offset text (the text after the
+    last space of the time text; a time text without a space counts as
+    another offset).  Counted per file first, then joined to the manifest."""
+    offset = F.when(F.col("timestamp").contains(" "), F.substring_index(F.col("timestamp"), " ", -1))
+    per_file = logged.groupBy("file_id", offset.alias("offset")).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_file.join(_files(log_files, "server", "utc_offset"), "file_id")
+        .groupBy("file_id", "server", "utc_offset")
+        .agg(
+            F.sum("n").alias("requests"),
+            F.sum(F.when(~F.col("offset").eqNullSafe(F.col("utc_offset")), F.col("n")).otherwise(0)).alias("mismatched"),
+        )
+    )

@@ -145,10 +145,13 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        commit = self.spark.createDataFrame(
-            [(name, path, ",".join(partition_by), int(time.time() * 1000))], _COMMIT_SCHEMA
+        commit = self.spark.range(1).select(
+            F.lit(name).alias("table_name"),
+            F.lit(path).alias("path"),
+            F.lit(",".join(partition_by)).alias("partition_by"),
+            F.lit(int(time.time() * 1000)).cast("bigint").alias("committed_ms"),
         )
-        commit.coalesce(1).write.mode("append").parquet(self.commit_log)
+        commit.write.mode("append").parquet(self.commit_log)
         self._latest()[name] = (path, tuple(partition_by))
         self._register(name, path, partition_by)
         return True

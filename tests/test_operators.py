@@ -6,7 +6,6 @@ import math
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from hitlog.functions.urls import percent_decode_text
 from hitlog.operators.pagerank import pagerank
