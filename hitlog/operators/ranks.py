@@ -16,7 +16,7 @@ follow value order.
 
 from __future__ import annotations
 
-import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,19 +24,33 @@ from pyspark.sql import functions as F
 _SUB_BUCKETS = 16
 
 
+def _fraction(q: float) -> tuple[int, int]:
+    frac = Fraction(str(q))
+    return frac.numerator, frac.denominator
+
+
+def _ceil_rank(q: float, n: int) -> int:
+    """ceil(q * n) in exact arithmetic (q as written in decimal)."""
+    num, den = _fraction(q)
+    return -((-num * n) // den)
+
+
 def _bucket(value):
-    return F.floor(F.log2(value.cast("double") + F.lit(1.0)) * _SUB_BUCKETS).cast("int")
+    """Monotone bucket of a 64-bit value: sixteen per power of two, mirrored
+    for negative values."""
+    magnitude = F.floor(F.log2(F.abs(value.cast("double")) + F.lit(1.0)) * _SUB_BUCKETS).cast("int")
+    return F.when(value < 0, -magnitude).otherwise(magnitude)
 
 
 def nearest_rank_values(df: DataFrame, col: str, quantiles: dict[str, float]) -> DataFrame:
-    """One row: ``counted`` (non-NULL, non-negative values of ``col``), then
+    """One row: ``counted`` (non-NULL values of ``col``), then
     per name the value at position ``ceil(q * counted)`` of the ascending
     values (repeats kept), and ``max_size`` = the largest value.  All but
     ``counted`` are NULL when there is no value."""
     spark: SparkSession = df.sparkSession
     values = F.col(col)
     counts = (
-        df.where(values.isNotNull() & (values >= 0))
+        df.where(values.isNotNull())
         .groupBy(values.alias("v"))
         .agg(F.count(F.lit(1)).alias("cnt"))
         .withColumn("bucket", _bucket(F.col("v")))
@@ -51,7 +65,7 @@ def nearest_rank_values(df: DataFrame, col: str, quantiles: dict[str, float]) ->
 
     targets = {}
     for name in names:
-        rank = max(1, math.ceil(quantiles[name] * n))
+        rank = max(1, _ceil_rank(quantiles[name], n))
         before = 0
         for r in hist:
             if before + r["cnt"] >= rank:
@@ -75,3 +89,38 @@ def nearest_rank_values(df: DataFrame, col: str, quantiles: dict[str, float]) ->
         *[F.col(name).cast("bigint") for name in names],
         F.lit(max_size).cast("bigint").alias("max_size"),
     )
+
+
+def nearest_rank_by(df: DataFrame, keys: list[str], col: str, q: float, name: str) -> DataFrame:
+    """Per group of ``keys``: the value at position ``ceil(q * n)`` of the
+    group's ascending non-NULL values of ``col`` (``n`` of them).
+
+    The same three steps per group: counts per (group, value); a per-group
+    bucket histogram (a few hundred rows per group at most) whose running
+    sum locates the target bucket; a window over the distinct values of that
+    one bucket.  No group is ever gathered whole into one task.
+    """
+    num, den = _fraction(q)
+    counts = (
+        df.where(F.col(col).isNotNull())
+        .groupBy(*keys, F.col(col).alias("v"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .withColumn("bucket", _bucket(F.col("v")))
+    )
+    by_bucket = Window.partitionBy(*keys).orderBy("bucket")
+    target = (
+        counts.groupBy(*keys, "bucket")
+        .agg(F.sum("cnt").alias("bucket_cnt"))
+        .withColumn("upto", F.sum("bucket_cnt").over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("n", F.sum("bucket_cnt").over(Window.partitionBy(*keys)))
+        .withColumn("rank", F.greatest(F.lit(1), F.expr(f"({num} * n + {den} - 1) div {den}")))
+        .where((F.col("upto") - F.col("bucket_cnt") < F.col("rank")) & (F.col("upto") >= F.col("rank")))
+        .select(*keys, "bucket", (F.col("rank") - F.col("upto") + F.col("bucket_cnt")).alias("within"))
+    )
+    by_value = Window.partitionBy(*keys, "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        counts.join(target, [*keys, "bucket"])
+        .withColumn("to", F.sum("cnt").over(by_value))
+        .where((F.col("to") - F.col("cnt") < F.col("within")) & (F.col("to") >= F.col("within")))
+        .select(*keys, F.col("v").alias(name))
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlog.functions.grammar import is_well_formed
+from hitlog.operators.ranks import nearest_rank_by
 from hitlog.functions.urls import referrer_host, referrer_path, url_path_no_fragment
 from hitlog.functions.values import (
     CLIENT_ERROR,
@@ -89,18 +90,15 @@ def duplicate_lines_report(access_lines: DataFrame) -> DataFrame:
 def file_landing_delays(log_files: DataFrame) -> DataFrame:
     """Per server: files, files landing a day or more after rotation, the
     largest and the median (nearest-rank, lower middle) delay in seconds."""
-    delay = seconds_between(F.col("landed_at"), F.col("rotated_at"))
-    return (
-        log_files.withColumn("delay", delay)
-        .groupBy("server")
-        .agg(
-            F.count(F.lit(1)).alias("files"),
-            _count_if(F.col("delay") >= _DAY).alias("late_files"),
-            F.max("delay").alias("max_delay_seconds"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)"),
-        )
-        .toDF("server", "files", "late_files", "max_delay_seconds", "median_delay_seconds")
-        .withColumn("median_delay_seconds", F.col("median_delay_seconds").cast("bigint"))
+    delays = log_files.select("server", seconds_between(F.col("landed_at"), F.col("rotated_at")).alias("delay"))
+    stats = delays.groupBy("server").agg(
+        F.count(F.lit(1)).alias("files"),
+        _count_if(F.col("delay") >= _DAY).alias("late_files"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+    median = nearest_rank_by(delays, ["server"], "delay", 0.5, "median_delay_seconds")
+    return stats.join(median, "server", "left").select(
+        "server", "files", "late_files", "max_delay_seconds", F.col("median_delay_seconds").cast("bigint")
     )
 
 
@@ -283,21 +281,27 @@ def label_in_force(client_flags: DataFrame) -> DataFrame:
 
     Clients whose latest time is shared by different rows are left out;
     exact repeats count once there.  ``rows`` counts every row of the
-    client and ``changed`` tells whether it ever had both labels."""
+    client and ``changed`` tells whether it ever had both labels.  Built
+    from grouped aggregations only, so a client with very many rows is
+    combined on the map side rather than sent whole to one task."""
     per_client = client_flags.groupBy("client_ip").agg(
         F.count(F.lit(1)).alias("rows"),
         (F.count_distinct("label") > 1).alias("changed"),
+        F.max("flagged_at").alias("flagged_at"),
+    )
+    at_latest = (
+        client_flags.join(per_client.select("client_ip", "flagged_at"), ["client_ip", "flagged_at"], "left_semi")
+        .groupBy("client_ip")
+        .agg(
+            F.count_distinct("label", "flagged_by").alias("versions"),
+            F.min("label").alias("label"),
+            F.min("flagged_by").alias("flagged_by"),
+        )
+        .where(F.col("versions") == 1)
     )
-    latest = Window.partitionBy("client_ip")
-    current = (
-        client_flags.distinct()
-        .withColumn("latest", F.max("flagged_at").over(latest))
-        .where(F.col("flagged_at") == F.col("latest"))
-        .withColumn("ties", F.count(F.lit(1)).over(latest))
-        .where(F.col("ties") == 1)
-        .select("client_ip", "label", "flagged_by", "flagged_at")
+    return at_latest.join(per_client, "client_ip").select(
+        "client_ip", "label", "flagged_by", "flagged_at", "rows", "changed"
     )
-    return current.join(per_client, "client_ip")
 
 
 def referrer_edges(logged: DataFrame, log_files: DataFrame) -> DataFrame:

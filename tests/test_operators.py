@@ -111,3 +111,16 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for v in nodes:
         assert abs(got[v] - r[idx[v]]) < 1e-9
+
+
+def test_nearest_rank_by_group(spark):
+    from hitlog.operators.ranks import nearest_rank_by
+
+    rnd = random.Random(11)
+    rows = [("hot", rnd.randint(-5000, 90000)) for _ in range(3000)]
+    rows += [("one", 7), ("two", -3), ("two", 5), ("odd", 1), ("odd", 1), ("odd", 2)]
+    df = spark.createDataFrame(rows, "server string, delay bigint")
+    got = {r["server"]: r["m"] for r in nearest_rank_by(df, ["server"], "delay", 0.5, "m").collect()}
+    for server in {r[0] for r in rows}:
+        values = sorted(v for s, v in rows if s == server)
+        assert got[server] == values[math.ceil(len(values) / 2) - 1], server
