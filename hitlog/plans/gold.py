@@ -80,11 +80,17 @@ def response_size_text_extremes(silver: DataFrame) -> DataFrame:
     return silver.agg(F.max(size).alias("max_volume"), F.min(small).alias("min_volume"))
 
 
+def filter_category(silver: DataFrame, label: str = CLIENT_ERROR) -> DataFrame:
+    """Silver rows of one response class (an equality the scan can push down
+    when silver is stored as Parquet)."""
+    return silver.where(F.col("response_category") == label)
+
+
 def client_errors_by_weekday(silver: DataFrame) -> DataFrame:
     """Client-error rows per UTC weekday (1 = Sunday); unparsed times form a
     NULL group.  Most errors first, ties by weekday, NULL last."""
     return (
-        silver.where(F.col("response_category") == CLIENT_ERROR)
+        filter_category(silver, CLIENT_ERROR)
         .groupBy(utc_weekday(F.col("timestamp_normalized")).alias("day_of_week"))
         .agg(F.count(F.lit(1)).alias("error_count"))
         .orderBy(F.col("error_count").desc(), F.col("day_of_week").asc_nulls_last())
