@@ -262,7 +262,7 @@ class LineIngest:
         lines.unpersist()
         return True
 
-    # -- drivers ------------------------------------------------------------
+    # -- running ------------------------------------------------------------
     def run_once(self, landed: DataFrame) -> bool:
         """One batch run: process the lines landed after the latest landing
         already committed.  A rerun with nothing new writes nothing."""

@@ -5,6 +5,7 @@ import datetime as dt
 from hitlog.operators.clean import clean_requests, dedupe_exact_requests, dedupe_requests, drop_null_keys
 from hitlog.operators.clean import categorize_status, normalize_timestamp
 
+# Records in these tests are made up for the test.
 BRONZE = ("client_ip string, timestamp string, request_method string, request_url string, "
           "http_version string, response_code string, response_size string")
 

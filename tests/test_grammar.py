@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from hitlog.functions.grammar import BRONZE_FIELDS, render_line
 from hitlog.operators.parse import parse_access_log, parse_combined_fields, reject_malformed
 
+# Log lines below are made up for the test (documentation addresses).
 BASE = '192.0.2.1 - - [02/Mar/2024:23:30:00 -0700] "GET /a HTTP/1.1" 200 512'
 FIELDS = ("192.0.2.1", "02/Mar/2024:23:30:00 -0700", "GET", "/a", "HTTP/1.1", "200", "512")
 

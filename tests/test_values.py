@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from hitlog.functions.values import counted_size, parse_instant, status_category, utc_date, utc_weekday
 
+# Values in these tests are made up for the test.
+
 
 def _one(spark, expr, value, dtype="string"):
     return spark.createDataFrame([(value,)], f"v {dtype}").select(expr(F.col("v")).alias("x")).collect()[0]["x"]
