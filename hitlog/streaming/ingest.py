@@ -22,9 +22,10 @@ read.  Nothing is ever deleted.
 
 State lives in the committed outputs, not in executor memory: redeliveries
 are recognised by an anti-join of the slice's line positions against the
-committed ones, restricted to the files present in the slice; the watermark
-is one number in the commit log; silver partitions are merged from their
-committed version.
+committed slices that held the same files (the commit log lists each
+slice's files and alert-window range, so only those slices are read); the
+watermark is one number in the commit log; silver partitions are merged
+from their committed version.
 """
 
 from __future__ import annotations
@@ -50,7 +51,10 @@ from hitlog.operators.clean import clean_requests
 from hitlog.operators.parse import first_landing, parse_access_log
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, value string, landed_at timestamp"
-_COMMITS = "batch_id bigint, path string, max_instant timestamp, max_landed timestamp, touched array<string>"
+_COMMITS = (
+    "batch_id bigint, path string, max_instant timestamp, max_landed timestamp, touched array<string>, "
+    "files array<bigint>, window_lo timestamp, window_hi timestamp"
+)
 _NULL_DATE = "__null__"
 
 WATERMARK_DELAY_SECONDS = 2 * 3600
@@ -158,12 +162,17 @@ class LineIngest:
             return False
         path = f"{self.root}/batch={batch_id:09d}/attempt={uuid.uuid4().hex}"
 
-        # Line positions already committed, limited to the files in this slice.
-        seen = self._read(commits, "bronze", self._BRONZE).select("file_id", "line_no").unionByName(
-            self._read(commits, "quarantine", self._QUARANTINE).select("file_id", "line_no")
+        # Line positions already committed: only earlier slices that held
+        # one of this slice's files can hold a copy (the commit log lists the
+        # files of every slice, a handful each).
+        files = sorted(r[0] for r in lines.select("file_id").distinct().collect())
+        wanted = set(files)
+        related = [c for c in commits if wanted.intersection(c["files"] or [])]
+        seen = (
+            self._read(related, "bronze", self._BRONZE).select("file_id", "line_no")
+            .unionByName(self._read(related, "quarantine", self._QUARANTINE).select("file_id", "line_no"))
+            .where(F.col("file_id").isin(files))
         )
-        files = lines.select("file_id").distinct()
-        seen = seen.join(F.broadcast(files), "file_id", "left_semi") if commits else seen
         new = lines.join(seen, ["file_id", "line_no"], "left_anti").cache()
 
         kept = parse_access_log(new, keep=("file_id", "line_no", "landed_at"))
@@ -194,8 +203,15 @@ class LineIngest:
         )
         deltas.write.parquet(f"{path}/alert_counts")
         deltas = self.spark.read.schema(self._ALERT_COUNTS).parquet(f"{path}/alert_counts")
+        window_lo, window_hi = deltas.agg(F.min("window_start"), F.max("window_start")).collect()[0]
+        # Only slices whose windows overlap this slice's can hold earlier counts.
+        overlapping = [
+            c for c in commits
+            if c["window_lo"] is not None and window_lo is not None
+            and c["window_lo"] <= window_hi and c["window_hi"] >= window_lo
+        ]
         before = (
-            self._read(commits, "alert_counts", self._ALERT_COUNTS)
+            self._read(overlapping, "alert_counts", self._ALERT_COUNTS)
             .join(deltas.select("client_ip", "window_start"), ["client_ip", "window_start"], "left_semi")
             .groupBy("client_ip", "window_start")
             .agg(F.sum("client_errors").alias("before"))
@@ -256,7 +272,7 @@ class LineIngest:
         batch_landed = lines.agg(F.max("landed_at")).collect()[0][0]
         max_landed = max([v for v in (prior_landed, batch_landed) if v is not None], default=None)
         self.spark.createDataFrame(
-            [(batch_id, path, max_instant, max_landed, touched)], _COMMITS
+            [(batch_id, path, max_instant, max_landed, touched, files, window_lo, window_hi)], _COMMITS
         ).coalesce(1).write.mode("append").parquet(self.commit_log)
         new.unpersist()
         lines.unpersist()
