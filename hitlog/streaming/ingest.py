@@ -264,7 +264,9 @@ class LineIngest:
         for d in touched:
             keep = keep | (F.col("event_date").isNull() if d == _NULL_DATE else F.col("event_date") == F.lit(d).cast("date"))
         merged = clean_requests(current.where(keep).select(*BRONZE_FIELDS).unionByName(rows.select(*BRONZE_FIELDS)))
-        merged.withColumn("event_date", utc_date(F.col("timestamp_normalized"))).write.parquet(f"{path}/silver")
+        merged.withColumn("event_date", utc_date(F.col("timestamp_normalized"))).write.partitionBy(
+            "event_date"
+        ).parquet(f"{path}/silver")
 
         stats = timed.agg(F.max("ts").alias("m"), F.max("landed_at").alias("l")).collect()[0]
         max_instant = max([v for v in (prior_max, stats["m"]) if v is not None], default=None)
