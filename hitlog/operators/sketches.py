@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitlog.session import checkpoint_root
+
 # log2 of HLL buckets: relative standard error about 1.04 / sqrt(2**14) = 0.8%.
 HLL_LG_K = 14
 # KLL accuracy parameter: normalised rank error well under 0.5%.
@@ -76,6 +78,7 @@ def heavy_hitters(df: DataFrame, col: str, support: float, k: int = 2000) -> Dat
     """
     if (k + 1) * support < 4:
         raise ValueError("k too small for the requested support")
+    checkpoint_root(df.sparkSession)
     summaries = df.select(col).mapInPandas(
         lambda it: _misra_gries(it, col, k), f"{col} string, cnt long"
     )

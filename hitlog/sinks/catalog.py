@@ -101,14 +101,17 @@ class TableStore:
     def ensure_database(self, db: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
 
-    def _register(self, name: str, path: str, partition_by: Sequence[str] = ()) -> None:
+    def _register(self, name: str, path: str, partition_by: Sequence[str] = (), schema=None) -> None:
         if (name, path) in self._registered:
             return
         self._registered.add((name, path))
         db, table = split_name(name)
         self.ensure_database(db)
         self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
-        self.spark.catalog.createTable(name, path=path, source=self.fmt)
+        if schema is None:
+            self.spark.catalog.createTable(name, path=path, source=self.fmt)
+        else:
+            self.spark.catalog.createTable(name, path=path, source=self.fmt, schema=schema)
         if partition_by:
             self.spark.catalog.recoverPartitions(name)
 
@@ -153,7 +156,7 @@ class TableStore:
         )
         commit.write.mode("append").parquet(self.commit_log)
         self._latest()[name] = (path, tuple(partition_by))
-        self._register(name, path, partition_by)
+        self._register(name, path, partition_by, None if partition_by else df.schema)
         return True
 
     def materialize_query(self, query: str, name: str, mode: str = SKIP) -> bool:

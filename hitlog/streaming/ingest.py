@@ -179,8 +179,10 @@ class LineIngest:
         kept.write.parquet(f"{path}/bronze")
         new.where(~is_well_formed(F.col("value"))).write.parquet(f"{path}/quarantine")
         bronze = self.spark.read.schema(self._BRONZE).parquet(f"{path}/bronze")
-        timed = bronze.withColumn("ts", parse_instant(F.col("timestamp"))).withColumn(
-            "category", status_category(F.col("response_code"))
+        timed = (
+            bronze.withColumn("ts", parse_instant(F.col("timestamp")))
+            .withColumn("category", status_category(F.col("response_code")))
+            .cache()
         )
 
         # Running per-minute counts: this slice's deltas.
@@ -276,6 +278,7 @@ class LineIngest:
         self.spark.createDataFrame(
             [(batch_id, path, max_instant, max_landed, touched, files, window_lo, window_hi)], _COMMITS
         ).coalesce(1).write.mode("append").parquet(self.commit_log)
+        timed.unpersist()
         new.unpersist()
         lines.unpersist()
         return True
