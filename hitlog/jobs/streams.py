@@ -25,15 +25,16 @@ from hitlog.sources.tables import ACCESS_LINES, dataset_path, read_access_lines
 from hitlog.streaming.ingest import ALERT_WINDOW_SECONDS, LineIngest
 
 
-def line_ingest(spark: SparkSession, data_dir: str) -> LineIngest:
-    """The incremental ingest state of one data folder."""
-    return LineIngest(spark, store_for(spark, data_dir).root + "/line_ingest")
+def line_ingest(spark: SparkSession, data_dir: str, kind: str) -> LineIngest:
+    """The ingest state of one data folder.  Streamed micro-batches and batch
+    runs number their slices independently, so each kind keeps its own."""
+    return LineIngest(spark, f"{store_for(spark, data_dir).root}/line_ingest_{kind}")
 
 
 def run_stream(spark: SparkSession, data_dir: str) -> LineIngest:
     """Stream every landed-lines file available now through the ingest and
     wait for it; progress is checkpointed next to the outputs."""
-    ingest = line_ingest(spark, data_dir)
+    ingest = line_ingest(spark, data_dir, "stream")
     path = dataset_path(data_dir, ACCESS_LINES)
     checkpoint = ingest.root + "/_stream_checkpoint"
     if "://" not in path and os.path.isfile(path):
@@ -47,7 +48,7 @@ def run_stream(spark: SparkSession, data_dir: str) -> LineIngest:
 
 def run_increment(spark: SparkSession, data_dir: str) -> LineIngest:
     """One batch run over the lines landed since the previous run."""
-    ingest = line_ingest(spark, data_dir)
+    ingest = line_ingest(spark, data_dir, "runs")
     ingest.run_once(read_access_lines(spark, data_dir))
     return ingest
 

@@ -286,7 +286,8 @@ class LineIngest:
     # -- running ------------------------------------------------------------
     def run_once(self, landed: DataFrame) -> bool:
         """One batch run: process the lines landed after the latest landing
-        already committed.  A rerun with nothing new writes nothing."""
+        already committed.  A rerun with nothing new writes nothing.  Batch
+        runs and a stream must not share one root: both number slices from 0."""
         commits = self._committed()
         high = max((c["max_landed"] for c in commits if c["max_landed"] is not None), default=None)
         fresh = landed if high is None else landed.where(F.col("landed_at") > F.lit(high))
