@@ -58,6 +58,8 @@ _COMMITS = (
 _NULL_DATE = "__null__"
 
 WATERMARK_DELAY_SECONDS = 2 * 3600
+# Slices with more files than this are deduplicated by join, not by a file list.
+MAX_LISTED_FILES = 10_000
 ALERT_WINDOW_SECONDS = 300
 
 
@@ -165,13 +167,20 @@ class LineIngest:
         # Line positions already committed: only earlier slices that held
         # one of this slice's files can hold a copy (the commit log lists the
         # files of every slice, a handful each).
-        files = sorted(r[0] for r in lines.select("file_id").distinct().collect())
-        wanted = set(files)
-        related = [c for c in commits if wanted.intersection(c["files"] or [])]
+        slice_files = lines.select("file_id").distinct()
+        if slice_files.limit(MAX_LISTED_FILES + 1).count() <= MAX_LISTED_FILES:
+            files = sorted(r[0] for r in slice_files.collect())
+            wanted = set(files)
+            # A slice committed without a file list may hold any file.
+            related = [c for c in commits if c["files"] is None or wanted.intersection(c["files"])]
+            keep = F.col("file_id").isin(files)
+        else:
+            # A large backlog: compare against every committed slice by join.
+            files, related, keep = None, commits, F.lit(True)
         seen = (
             self._read(related, "bronze", self._BRONZE).select("file_id", "line_no")
             .unionByName(self._read(related, "quarantine", self._QUARANTINE).select("file_id", "line_no"))
-            .where(F.col("file_id").isin(files))
+            .where(keep)
         )
         new = lines.join(seen, ["file_id", "line_no"], "left_anti").cache()
 
@@ -228,12 +237,23 @@ class LineIngest:
 
         # Late lines against the watermark of lines landed strictly earlier.
         prior_max = max((c["max_instant"] for c in commits if c["max_instant"] is not None), default=None)
-        per_landing = timed.groupBy("landed_at").agg(F.max("ts").alias("landing_max"))
-        earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+        # Running maximum over landings in two levels: within a landing day
+        # (windowed per day) and across days (one row per day), so no single
+        # task ever orders all landings of a large slice.
+        day = F.floor(F.unix_seconds("landed_at") / 86400)
+        per_landing = timed.groupBy("landed_at").agg(F.max("ts").alias("landing_max")).withColumn("day", day)
+        same_day = Window.partitionBy("day").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+        days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        day_marks = (
+            per_landing.groupBy("day")
+            .agg(F.max("landing_max").alias("day_max"))
+            .select("day", F.max("day_max").over(days).alias("before_day"))
+        )
         prior = F.lit(prior_max).cast("timestamp")
-        marks = per_landing.select(
-            "landed_at",
-            F.greatest(F.max("landing_max").over(earlier), prior).alias("latest_before"),
+        marks = (
+            per_landing.withColumn("within_day", F.max("landing_max").over(same_day))
+            .join(day_marks, "day")
+            .select("landed_at", F.greatest("within_day", "before_day", prior).alias("latest_before"))
         ).select(
             "landed_at",
             F.timestamp_seconds(F.unix_seconds("latest_before") - WATERMARK_DELAY_SECONDS).alias("watermark"),
