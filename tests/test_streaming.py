@@ -92,3 +92,13 @@ def test_alerts_fire_once_per_window(spark, scratch):
     ingest.process(df.where("line_no > 15"), 1)
     alerts = ingest.alerts_emitted().collect()
     assert len(alerts) == 1 and alerts[0]["client_errors"] == 25 and alerts[0]["batch_id"] == 1
+
+
+def test_large_slices_deduplicate_by_join(spark, lines, cuts, one_pass, scratch, monkeypatch):
+    import hitlog.streaming.ingest as ingest_module
+
+    monkeypatch.setattr(ingest_module, "MAX_LISTED_FILES", 0)
+    ingest = LineIngest(spark, os.path.join(scratch, "unlisted"))
+    assert ingest.run_once(lines.where(F.col("landed_at") <= cuts[1]))
+    assert ingest.run_once(lines)
+    assert _rows(ingest.bronze()) == _rows(one_pass.bronze())
