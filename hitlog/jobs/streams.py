@@ -96,6 +96,14 @@ def stream_client_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_error_windows(run_stream(spark, data_dir).bronze())
 
 
+def stream_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client-error alerts as the stream emitted them: client, window,
+    its count when it crossed the threshold and the micro-batch that crossed
+    it.  Each (client, window) appears once, however often the stream
+    restarts."""
+    return run_stream(spark, data_dir).alerts_emitted()
+
+
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client sessions over the streamed silver rows."""
     silver = run_stream(spark, data_dir).silver()

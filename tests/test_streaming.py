@@ -102,3 +102,11 @@ def test_large_slices_deduplicate_by_join(spark, lines, cuts, one_pass, scratch,
     assert ingest.run_once(lines.where(F.col("landed_at") <= cuts[1]))
     assert ingest.run_once(lines)
     assert _rows(ingest.bronze()) == _rows(one_pass.bronze())
+
+
+def test_alert_log_matches_final_alerts(spark, mid_dir):
+    from hitlog.jobs import streams
+
+    log = {(r["client_ip"], r["window_start"]) for r in streams.stream_alert_log(spark, mid_dir).collect()}
+    final = {(r["client_ip"], r["window_start"]) for r in streams.stream_client_error_alerts(spark, mid_dir).collect()}
+    assert log == final and len(log) > 0
