@@ -37,7 +37,8 @@ def run_stream(spark: SparkSession, data_dir: str) -> LineIngest:
     ingest = line_ingest(spark, data_dir, "stream")
     path = dataset_path(data_dir, ACCESS_LINES)
     checkpoint = ingest.root + "/_stream_checkpoint"
-    if "://" not in path and os.path.isfile(path):
+    local = path[len("file://"):] if path.startswith("file://") else path
+    if "://" not in local and os.path.isfile(local):
         # A single landed file: stream its folder, matching only its name.
         query = ingest.start_stream(os.path.dirname(path), checkpoint, file_glob=os.path.basename(path))
     else:
