@@ -34,6 +34,11 @@ OVERWRITE = "overwrite"
 
 _COMMIT_SCHEMA = "table_name string, path string, partition_by string, committed_ms bigint"
 
+# Version of the stored layout and of the rules that produced the tables;
+# raised when either changes, so a new release never mistakes tables written
+# under older rules for complete ones.
+LAYOUT_VERSION = 1
+
 
 def split_name(name: str) -> tuple[str, str]:
     db, _, table = name.rpartition(".")
@@ -55,7 +60,7 @@ class TableStore:
         self.spark = spark
         base = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.namespace = re.sub(r"[^A-Za-z0-9_.-]", "_", namespace)
-        self.root = f"{base}/hitlog_store/{self.namespace}"
+        self.root = f"{base}/hitlog_store/v{LAYOUT_VERSION}/{self.namespace}"
         self.fmt = fmt
         self._versions: dict | None = None
         self._registered: set = set()
