@@ -21,6 +21,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hitlog.session import checkpoint_root
+
 _SUB_BUCKETS = 16
 
 
@@ -49,11 +51,15 @@ def nearest_rank_values(df: DataFrame, col: str, quantiles: dict[str, float]) ->
     ``counted`` are NULL when there is no value."""
     spark: SparkSession = df.sparkSession
     values = F.col(col)
+    # The value counts feed two jobs (histogram, then selection): keep them
+    # in the checkpoint folder instead of recomputing the input twice.
+    checkpoint_root(spark)
     counts = (
         df.where(values.isNotNull())
         .groupBy(values.alias("v"))
         .agg(F.count(F.lit(1)).alias("cnt"))
         .withColumn("bucket", _bucket(F.col("v")))
+        .checkpoint()
     )
     hist = counts.groupBy("bucket").agg(F.sum("cnt").alias("cnt"), F.max("v").alias("vmax")).collect()
     hist.sort(key=lambda r: r["bucket"])
