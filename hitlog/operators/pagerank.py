@@ -31,7 +31,9 @@ def pagerank(
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    weighted = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    # Links, out-weights and nodes all derive from the summed edges: compute
+    # them once into the checkpoint folder.
+    weighted = edges.groupBy("src", "dst").agg(F.sum("w").alias("w")).checkpoint()
     out = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = (
         weighted.join(out, "src")

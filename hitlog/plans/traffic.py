@@ -262,21 +262,20 @@ def decoded_endpoint_counts(silver: DataFrame) -> DataFrame:
     NFC-normalised, and how many raw spellings fold into each path.
 
     Rows are first counted per raw spelling, so the decoder (a vectorised
-    Python function) only sees distinct spellings that contain ``%`` or
-    non-ASCII text; every other spelling is already final.
+    Python function) sees each distinct spelling once, not each request;
+    spellings without ``%`` or non-ASCII text keep their text as it is.
     """
     spellings = (
         silver.where(F.col("request_url").isNotNull())
         .groupBy(url_path(F.col("request_url")).alias("spelling"))
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    odd = needs_decoding(F.col("spelling"))
-    decoded = spellings.where(odd).withColumn("path", percent_decode(F.col("spelling")))
-    plain = spellings.where(~odd).withColumn("path", F.col("spelling"))
-    return (
-        decoded.unionByName(plain)
-        .groupBy("path")
-        .agg(F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("spellings"))
+    spelling = F.col("spelling")
+    decoded = spellings.withColumn(
+        "path", F.when(needs_decoding(spelling), percent_decode(spelling)).otherwise(spelling)
+    )
+    return decoded.groupBy("path").agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("spellings")
     )
 
 
