@@ -63,3 +63,26 @@ def test_exact_dedupe_keeps_same_second_requests(spark):
             ("c", "t", "GET", "/c", "HTTP/1.1", "200", None)]
     out = dedupe_exact_requests(spark.createDataFrame(rows, BRONZE))
     assert sorted(r["request_url"] for r in out.collect()) == ["/a", "/b"]
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, small_dir):
+    from hitlog.plans.gold import GOLD_REPORTS
+    from hitlog.plans.layers import silver_from_lines
+    from hitlog.sources.tables import read_dataset
+
+    def run():
+        silver = silver_from_lines(read_dataset(spark, small_dir, "access_lines"))
+        out = {"silver": sorted(map(tuple, silver.collect()), key=repr)}
+        for name, report in GOLD_REPORTS.items():
+            out[name] = sorted(map(tuple, report(silver).collect()), key=repr)
+        return out
+
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = run()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = run()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert strict == lenient
