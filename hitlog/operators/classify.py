@@ -106,7 +106,7 @@ def _pipeline() -> Pipeline:
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="y", weightCol="weight", regParam=0.01, maxIter=200),
+            LogisticRegression(featuresCol="features", labelCol="y", weightCol="weight", regParam=0.01, maxIter=100),
         ]
     )
 
