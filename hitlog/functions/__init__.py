@@ -1,0 +1 @@
+"""Column expressions: the log grammar, typed values and URL helpers."""

@@ -1,0 +1 @@
+"""Runnable jobs: functions of (spark, data folder) returning a DataFrame."""

@@ -1,0 +1 @@
+"""DataFrame operators: parsing, cleaning, sessions, ranks, sketches, PageRank, classifier."""

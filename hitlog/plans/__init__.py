@@ -1,0 +1 @@
+"""Report definitions over silver rows, logged requests and the file manifest."""

@@ -1,0 +1 @@
+"""Writers: the versioned, commit-logged table store."""

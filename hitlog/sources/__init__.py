@@ -1,0 +1 @@
+"""Readers for landed datasets and raw log files."""

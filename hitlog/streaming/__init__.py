@@ -1,0 +1 @@
+"""Incremental and Structured Streaming ingest of landed lines."""
