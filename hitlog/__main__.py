@@ -1,8 +1,10 @@
 """Run one job from the command line.
 
-    spark-submit -m hitlog JOB DATA_DIR [--output PATH] [--show N]
+    python -m hitlog JOB DATA_DIR [--output PATH] [--show N]
     python -m hitlog --list
 
+(on a cluster: ``spark-submit --py-files hitlog.zip hitlog/__main__.py ...``)
+
 A job is any function of (spark, data folder) returning a DataFrame in
 ``hitlog.jobs``.  With ``--output`` the result is written as Parquet to a new
 folder; otherwise its first rows are printed.
