@@ -14,6 +14,8 @@ its inputs exist, and each table is written through :class:`TableStore`
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlog.operators.clean import clean_requests
@@ -21,6 +23,8 @@ from hitlog.operators.parse import parse_access_log
 from hitlog.plans.gold import GOLD_REPORTS
 from hitlog.sinks.catalog import OVERWRITE, SKIP, TableStore, table_rows
 
+log = logging.getLogger(__name__)
+
 BRONZE_TABLE = "bronze.access_logs"
 SILVER_TABLE = "silver.access_logs"
 GOLD_DATABASE = "gold"
@@ -96,5 +100,12 @@ def resume_build_all(spark: SparkSession, lines: DataFrame, store: TableStore |
     """Complete a stopped build: committed tables are kept unchanged, missing
     ones are built in dependency order from the tables as they stand.
     Output of a write that was stopped was never committed, so it is not
-    visible and none of its rows survive."""
+    visible and none of its rows survive; it is reported and left unread."""
+    store = store or TableStore(spark)
+    status = table_status(store)
+    log.info("complete tables: %s", sorted(n for n, done in status.items() if done))
+    partial = store.partial_writes()
+    if partial is not None:
+        for row in partial.collect():
+            log.info("discarding stopped write of %s at %s", row["table_name"], row["path"])
     return _run(spark, lines, store, SKIP)

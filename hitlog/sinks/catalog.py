@@ -70,6 +70,21 @@ class TableStore:
     def commit_log(self) -> str:
         return f"{self.root}/_commits"
 
+    @property
+    def start_log(self) -> str:
+        return f"{self.root}/_starts"
+
+    def partial_writes(self) -> DataFrame | None:
+        """Writes that started but never committed (``table_name``, ``path``):
+        output of stopped jobs, which no reader ever sees.  None before the
+        first write."""
+        try:
+            starts = self.spark.read.schema("table_name string, path string").parquet(self.start_log)
+        except AnalysisException:
+            return None
+        log = self.commits()
+        return starts if log is None else starts.join(log.select("path"), "path", "left_anti")
+
     def location(self, name: str) -> str:
         db, table = split_name(name)
         return f"{self.root}/{db}/{table}"
@@ -149,6 +164,10 @@ class TableStore:
         if mode == SKIP and self.exists(name):
             return False
         path = self._new_version(name)
+        # Record the intent first, so a stopped write can be told apart later.
+        self.spark.range(1).select(
+            F.lit(name).alias("table_name"), F.lit(path).alias("path")
+        ).write.mode("append").parquet(self.start_log)
         writer = df.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

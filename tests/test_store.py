@@ -25,3 +25,23 @@ def test_uncommitted_files_are_invisible_and_commits_survive_sessions(spark, scr
     fresh = TableStore(spark, root=scratch, namespace="u")
     assert fresh.exists("db.u")
     assert [r.x for r in fresh.read("db.u").collect()] == [1]
+
+
+def test_stopped_writes_are_detected(spark, scratch):
+    store = TableStore(spark, root=scratch, namespace="p")
+    store.write(spark.createDataFrame([(1,)], "x int"), "db.p")
+    assert store.partial_writes().count() == 0
+
+    def failing_rows():
+        # Made up for the test: a frame whose write fails half-way.
+        from pyspark.sql import functions as F
+
+        return spark.range(10).select(F.when(F.col("id") < 5, F.col("id")).otherwise(
+            F.raise_error(F.lit("stopped"))).alias("x"))
+
+    try:
+        store.write(failing_rows(), "db.q")
+    except Exception:
+        pass
+    partial = [r["table_name"] for r in store.partial_writes().collect()]
+    assert partial == ["db.q"] and not store.exists("db.q")
