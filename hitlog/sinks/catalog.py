@@ -1,7 +1,8 @@
 """Catalog tables with atomic, restart-safe writes.
 
-Every write goes to a fresh version folder under the store's root (by
-default below the session's ``spark.sql.warehouse.dir``).  Only after the
+Every write first appends its intent to a start log, then goes to a fresh
+version folder under the store's root (by default below the session's
+``spark.sql.warehouse.dir``).  Only after the
 write job has committed is the version recorded in the store's commit log
 (one appended Parquet file per commit) and the catalog table pointed at it.
 Consequences:
