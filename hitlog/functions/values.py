@@ -22,13 +22,15 @@ CLIENT_ERROR = "Client Error"
 SERVER_ERROR = "Server Error"
 OTHER = "Other"
 
+_TIME_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
 _DIGITS_ONLY = r"^[0-9]+\z"
 _SECONDS_PER_DAY = 86400
 
 
 def parse_instant(text: Column) -> Column:
-    """Instant of a log time text honouring its UTC offset; NULL if unparseable."""
-    return F.try_to_timestamp(text, F.lit(TIME_FORMAT))
+    """Instant of a log time text honouring its UTC offset; NULL if unparseable.
+    The shape is checked first, as the pattern alone takes years of five digits."""
+    return F.when(text.rlike(_TIME_SHAPE), F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
 
 
 def digits_value(text: Column) -> Column:

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hitlog.plans import layers
 from hitlog.plans.gold import GOLD_REPORTS
 from hitlog.sinks.catalog import SKIP, TableStore
-from hitlog.sources.tables import read_access_lines, read_request_records
+from hitlog.operators.clean import drop_null_keys, normalize_timestamp
+from hitlog.operators.parse import parse_access_log
+from hitlog.sources.tables import read_access_lines, read_log_lines, read_request_records
 
 
 def store_for(spark: SparkSession, data_dir: str, source: str = "access_lines") -> TableStore:
@@ -29,6 +31,17 @@ def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.silver_from_lines(read_access_lines(spark, data_dir))
 
 
+def request_times(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    """``client_ip``, ``timestamp`` and ``timestamp_normalized`` of silver.
+
+    These are silver's key, so different pairs are its rows; which copy survives
+    does not matter and no other field is parsed or shuffled.  Reports that only
+    ask which clients or dates occur skip even that (``distinct=False``).
+    """
+    pairs = drop_null_keys(parse_access_log(read_access_lines(spark, data_dir)).select("client_ip", "timestamp"))
+    return normalize_timestamp(pairs.distinct() if distinct else pairs)
+
+
 # --- layered build -----------------------------------------------------------
 
 def build_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +71,45 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.refresh_all(spark, read_access_lines(spark, data_dir), store_for(spark, data_dir))
 
 
+def resume_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete a build that was stopped: whatever tables it left complete stay,
+    the others are built from them.  One row per table with its row count."""
+    return layers.resume_build_all(spark, read_access_lines(spark, data_dir), store_for(spark, data_dir))
+
+
+REDIRECTED_URLS = """SELECT request_url, response_code, count(*) AS requests FROM silver.access_logs
+WHERE response_code IN ('301', '302', '303', '307', '308') GROUP BY request_url, response_code"""
+
+
+def save_sql_report(
+    spark: SparkSession, data_dir: str, query: str = REDIRECTED_URLS, table: str = "spark_catalog.gold.redirected_urls"
+) -> DataFrame:
+    """Run a user's query over the saved tables and keep the result as a table,
+    unless it exists.  By default: which URLs redirect, and how often."""
+    store = store_for(spark, data_dir)
+    layers.build_silver(store, parse_access_log(read_access_lines(spark, data_dir)), SKIP)
+    store.read(layers.SILVER_TABLE)
+    store.materialize_query(query, table)
+    return store.read(table)
+
+
+def build_from_logs(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Build all tables from a folder of raw log files at any depth, plain or
+    compressed.  One row per table with its row count."""
+    return layers.build_all(spark, read_log_lines(spark, folder), store or TableStore(spark, namespace=folder))
+
+
 # --- gold reports --------------------------------------------------------------
 
 def _gold(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     store = store_for(spark, data_dir)
     name = layers.gold_table(report)
-    store.write(GOLD_REPORTS[report](silver_of(spark, data_dir)), name, SKIP)
+    rows = {
+        "top_10_client_ips": lambda: request_times(spark, data_dir),
+        "distinct_client_ips_count": lambda: request_times(spark, data_dir, distinct=False),
+        "distinct_days_count": lambda: request_times(spark, data_dir, distinct=False),
+    }.get(report, lambda: silver_of(spark, data_dir))
+    store.write(GOLD_REPORTS[report](rows()), name, SKIP)
     return store.read(name)
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlog.functions.values import counted_size
-from hitlog.jobs.core import silver_of
+from hitlog.jobs.core import request_times, silver_of
+from hitlog.operators.parse import parse_access_log
+from hitlog.sources.tables import read_access_lines
 from hitlog.operators.sketches import approx_distinct, approx_distinct_by, approx_quantiles, heavy_hitters
 from hitlog.plans.gold import endpoints
 from hitlog.plans.traffic import sampled_status_mix as _sampled_status_mix
@@ -21,13 +23,13 @@ def _ts():
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of different clients (HyperLogLog, one pass)."""
-    return approx_distinct(silver_of(spark, data_dir), "client_ip", "approx_distinct_clients")
+    return approx_distinct(request_times(spark, data_dir, distinct=False), "client_ip", "approx_distinct_clients")
 
 
 def approx_distinct_clients_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients per UTC date; the per-date sketches merge
     across days and parts."""
-    dated = with_event_date(silver_of(spark, data_dir)).where(_ts().isNotNull())
+    dated = with_event_date(request_times(spark, data_dir, distinct=False)).where(_ts().isNotNull())
     return approx_distinct_by(dated, "event_date", "client_ip", "approx_clients")
 
 
@@ -46,7 +48,7 @@ def approx_top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each response class in a one-percent Bernoulli sample."""
-    return _sampled_status_mix(silver_of(spark, data_dir))
+    return _sampled_status_mix(parse_access_log(read_access_lines(spark, data_dir)))
 
 
 def export_silver(silver: DataFrame, folder: str) -> DataFrame:

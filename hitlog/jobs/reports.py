@@ -17,6 +17,7 @@ from hitlog.jobs.core import (
     LINE_PATTERN_RE2,
     SILVER_OF_LINES_SQL,
     STATIC_URL_RE2,
+    request_times,
     silver_of,
     store_for,
     silver_ctes_sql,
@@ -27,7 +28,7 @@ from hitlog.operators.parse import logged_requests, parse_combined_fields as _pa
 from hitlog.operators.ranks import nearest_rank_values
 from hitlog.operators.sessions import sessionize, session_summary_per_day as _session_summary
 from hitlog.plans import gold, lines, traffic
-from hitlog.sinks.catalog import SKIP
+from hitlog.sinks.catalog import OVERWRITE
 from hitlog.sources.tables import read_access_lines, read_client_flags, read_log_files, read_request_records
 
 
@@ -54,7 +55,7 @@ def status_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_clients_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest clients of each UTC day."""
-    return traffic.top_clients_per_day(silver_of(spark, data_dir))
+    return traffic.top_clients_per_day(request_times(spark, data_dir))
 
 
 def top_endpoints_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,22 +105,22 @@ def worst_client_error_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparseable_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time texts in silver that do not parse, with counts."""
-    return traffic.unparseable_timestamps(silver_of(spark, data_dir))
+    return traffic.unparseable_timestamps(request_times(spark, data_dir))
 
 
 def utc_offset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows and parsed rows per UTC offset text."""
-    return traffic.utc_offset_counts(silver_of(spark, data_dir))
+    return traffic.utc_offset_counts(request_times(spark, data_dir))
 
 
 def client_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client: requests, first and last seen, active days."""
-    return traffic.client_activity_span(silver_of(spark, data_dir))
+    return traffic.client_activity_span(request_times(spark, data_dir))
 
 
 def client_retention_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: active, new and returning clients."""
-    return traffic.client_retention_per_day(silver_of(spark, data_dir))
+    return traffic.client_retention_per_day(request_times(spark, data_dir, distinct=False))
 
 
 def high_error_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +151,8 @@ def response_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per client split at gaps over thirty minutes."""
-    silver = silver_of(spark, data_dir)
-    events = silver.select("client_ip", silver["timestamp_normalized"].alias("ts"))
-    return sessionize(events)
+    times = request_times(spark, data_dir)
+    return sessionize(times.select("client_ip", times["timestamp_normalized"].alias("ts")))
 
 
 def session_summary_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +168,10 @@ def dedupe_exact_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- line-based ------------------------------------------------------------------
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines the grammar rejects, written to ``quarantine.rejected_lines``."""
+    """Raw lines the grammar rejects, written to ``quarantine.rejected_lines``
+    anew on each run, so that lines landed since are in it."""
     store = store_for(spark, data_dir)
-    store.write(lines.rejected_lines(read_access_lines(spark, data_dir)), "quarantine.rejected_lines", SKIP)
+    store.write(lines.rejected_lines(read_access_lines(spark, data_dir)), "quarantine.rejected_lines", OVERWRITE)
     return store.read("quarantine.rejected_lines")
 
 

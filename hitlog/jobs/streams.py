@@ -26,15 +26,15 @@ from hitlog.streaming.ingest import ALERT_WINDOW_SECONDS, LineIngest
 
 
 def line_ingest(spark: SparkSession, data_dir: str, kind: str) -> LineIngest:
-    """The ingest state of one data folder.  Streamed micro-batches and batch
-    runs number their slices independently, so each kind keeps its own."""
-    return LineIngest(spark, f"{store_for(spark, data_dir).root}/line_ingest_{kind}")
+    """The lines that one job has taken in from a data folder.  Every job keeps
+    its own, so jobs can run side by side."""
+    return LineIngest(spark, f"{store_for(spark, data_dir).root}/_ingest/{kind}")
 
 
-def run_stream(spark: SparkSession, data_dir: str) -> LineIngest:
+def run_stream(spark: SparkSession, data_dir: str, job: str) -> LineIngest:
     """Stream every landed-lines file available now through the ingest and
     wait for it; progress is checkpointed next to the outputs."""
-    ingest = line_ingest(spark, data_dir, "stream")
+    ingest = line_ingest(spark, data_dir, job)
     path = dataset_path(data_dir, ACCESS_LINES)
     checkpoint = ingest.root + "/_stream_checkpoint"
     local = path[len("file://"):] if path.startswith("file://") else path
@@ -47,36 +47,36 @@ def run_stream(spark: SparkSession, data_dir: str) -> LineIngest:
     return ingest
 
 
-def run_increment(spark: SparkSession, data_dir: str) -> LineIngest:
+def run_increment(spark: SparkSession, data_dir: str, job: str) -> LineIngest:
     """One batch run over the lines landed since the previous run."""
-    ingest = line_ingest(spark, data_dir, "runs")
+    ingest = line_ingest(spark, data_dir, job)
     ingest.run_once(read_access_lines(spark, data_dir))
     return ingest
 
 
 def incremental_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append newly landed kept lines to bronze; one row per line position."""
-    return run_increment(spark, data_dir).bronze().select("file_id", "line_no", *BRONZE_FIELDS)
+    return run_increment(spark, data_dir, "incremental_bronze_ingest").bronze().select("file_id", "line_no", *BRONZE_FIELDS)
 
 
 def refresh_silver_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver partitioned by UTC date, rebuilding only the dates new lines touch."""
-    return run_increment(spark, data_dir).silver().select(*SILVER_FIELDS, "event_date")
+    return run_increment(spark, data_dir, "refresh_silver_dates").refresh_silver()
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze from the line stream, once per line position, earliest landing."""
-    return run_stream(spark, data_dir).bronze()
+    return run_stream(spark, data_dir, "stream_bronze_ingest").bronze()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver kept current by merging every micro-batch by key."""
-    return run_stream(spark, data_dir).silver().select(*SILVER_FIELDS)
+    return run_stream(spark, data_dir, "stream_silver_upsert").silver().select(*SILVER_FIELDS)
 
 
 def stream_requests_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-minute request and error counts from the stream."""
-    return run_stream(spark, data_dir).minute_counts()
+    return run_stream(spark, data_dir, "stream_requests_per_minute").minute_counts()
 
 
 def client_error_windows(bronze: DataFrame, threshold: int = 20) -> DataFrame:
@@ -94,7 +94,7 @@ def client_error_windows(bronze: DataFrame, threshold: int = 20) -> DataFrame:
 def stream_client_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client-error alerts per client and five-minute window.  Alerts are
     emitted by the stream as windows fill; the result is their final state."""
-    return client_error_windows(run_stream(spark, data_dir).bronze())
+    return client_error_windows(run_stream(spark, data_dir, "stream_client_error_alerts").bronze())
 
 
 def stream_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,18 +102,18 @@ def stream_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     its count when it crossed the threshold and the micro-batch that crossed
     it.  Each (client, window) appears once, however often the stream
     restarts."""
-    return run_stream(spark, data_dir).alerts_emitted()
+    return run_stream(spark, data_dir, "stream_alert_log").alerts_emitted()
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client sessions over the streamed silver rows."""
-    silver = run_stream(spark, data_dir).silver()
+    silver = run_stream(spark, data_dir, "stream_sessions").silver()
     return sessionize(silver.select("client_ip", F.col("timestamp_normalized").alias("ts")))
 
 
 def stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines arriving more than two hours behind the stream's event time."""
-    return run_stream(spark, data_dir).late_lines()
+    return run_stream(spark, data_dir, "stream_late_quarantine").late_lines()
 
 
 # --- the same results in SQL -----------------------------------------------------

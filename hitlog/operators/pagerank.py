@@ -27,7 +27,7 @@ def pagerank(
 
     rank(v) = (1 - d) / N + d * (sum over u->v of rank(u) * w(u,v) / out(u)
     + dangling / N), starting from 1 / N, until the L1 change is below
-    ``tol``.  Returns ``node`` and ``rank``; ranks sum to 1.
+    ``tol``; an error is raised if they don't settle.  Returns ``node`` and ``rank``; ranks sum to 1.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -38,7 +38,6 @@ def pagerank(
     links = (
         weighted.join(out, "src")
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .repartition("src")
         .checkpoint()
     )
     nodes = (
@@ -83,4 +82,6 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["change"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['change']:.3g} after {max_iter} iterations")
     return ranks.select("node", "rank")

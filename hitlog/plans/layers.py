@@ -99,13 +99,11 @@ def table_status(store: TableStore) -> dict[str, bool]:
 def resume_build_all(spark: SparkSession, lines: DataFrame, store: TableStore | None = None) -> DataFrame:
     """Complete a stopped build: committed tables are kept unchanged, missing
     ones are built in dependency order from the tables as they stand.
-    Output of a write that was stopped was never committed, so it is not
-    visible and none of its rows survive; it is reported and left unread."""
+    Output of a stopped write has no completion marker, so none of its rows
+    survive; it is reported and left unread."""
     store = store or TableStore(spark)
     status = table_status(store)
     log.info("complete tables: %s", sorted(n for n, done in status.items() if done))
-    partial = store.partial_writes()
-    if partial is not None:
-        for row in partial.collect():
-            log.info("discarding stopped write of %s at %s", row["table_name"], row["path"])
+    for folder in store.partial_writes():
+        log.info("discarding stopped write at %s", folder)
     return _run(spark, lines, store, SKIP)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlog.functions.urls import STATIC_EXTENSIONS, needs_decoding, percent_decode, url_path
+from hitlog.operators.clean import clean_requests
 from hitlog.functions.values import (
     CLIENT_ERROR,
     SERVER_ERROR,
@@ -249,9 +250,15 @@ def high_error_clients(silver: DataFrame, min_requests: int = 20, min_share: flo
     )
 
 
-def sampled_status_mix(silver: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Share of each response class in a Bernoulli sample of silver rows."""
-    sample = silver.select("response_category").sample(withReplacement=False, fraction=fraction, seed=seed)
+def sampled_status_mix(bronze: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Share of each response class in a sample of silver rows.
+
+    Silver's key decides by its hash whether a row is in the sample, so the
+    records are thinned out before they are cleaned and shuffled, and the result
+    does not depend on partitioning."""
+    parts = 1_000_000
+    chance = F.pmod(F.xxhash64(F.lit(seed), "client_ip", "timestamp"), F.lit(parts))
+    sample = clean_requests(bronze.where(chance < int(fraction * parts)))
     counts = sample.groupBy("response_category").agg(F.count(F.lit(1)).alias("sampled"))
     total = F.sum("sampled").over(Window.partitionBy())
     return counts.withColumn("est_share", (F.col("sampled") / total).cast("double"))

@@ -1,19 +1,16 @@
 """Catalog tables with atomic, restart-safe writes.
 
-Every write first appends its intent to a start log, then goes to a fresh
-version folder under the store's root (by default below the session's
-``spark.sql.warehouse.dir``).  Only after the
-write job has committed is the version recorded in the store's commit log
-(one appended Parquet file per commit) and the catalog table pointed at it.
-Consequences:
-
-* a table exists only once complete: a job stopped mid-write leaves an
-  unreferenced folder that no reader ever sees, so partial rows never survive;
-* an overwrite swaps the pointer, so readers see the old or the new rows,
-  never a mix, and a failed overwrite leaves the old table in place;
-* the commit log, not the session catalog, decides what exists, so a new
-  session (or a lost driver) finds committed tables again;
-* nothing is ever deleted, so no earlier output can be lost by a retry.
+Every write goes to a fresh version folder under the store's root (by default
+below the session's ``spark.sql.warehouse.dir``).  Spark puts a ``_SUCCESS``
+marker into the folder when the whole write has committed, and only folders with
+the marker count.  Consequences:
+
+* a table exists only once complete: a job stopped mid-write leaves a folder
+  without marker that no reader ever sees;
+* an overwrite moves the catalog entry to the new version, so readers see the
+  old or the new rows, never a mix;
+* jobs that write at the same time share no folder;
+* nothing is ever deleted, and tables that others made are left as they are.
 
 A store may carry a ``namespace`` so that builds of different inputs keep
 separate tables under one warehouse.
@@ -30,163 +27,135 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitlog.session import require_shared
+
 SKIP = "skip"
 OVERWRITE = "overwrite"
 
-_COMMIT_SCHEMA = "table_name string, path string, partition_by string, committed_ms bigint"
-
-# Version of the stored layout and of the rules that produced the tables;
-# raised when either changes, so a new release never mistakes tables written
-# under older rules for complete ones.
-LAYOUT_VERSION = 1
+# Version of the rules that produced the tables; raised when they change, so a
+# new release never mistakes tables written under older rules for complete ones.
+LAYOUT_VERSION = 2
 
 
 def split_name(name: str) -> tuple[str, str]:
+    """Database (with its catalog, if given) and table of a full name."""
     db, _, table = name.rpartition(".")
-    if not db:
-        raise ValueError(f"table name must be database.table: {name!r}")
+    if not db or db.count(".") > 1 or not all(name.split(".")):
+        raise ValueError(f"table name must be [catalog.]database.table: {name!r}")
     return db, table
 
 
+def quoted(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+def write_folders(spark: SparkSession, pattern: str) -> dict[str, bool]:
+    """Folders that match ``pattern``, oldest name first, and whether a write
+    into them was completed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = sorted(status.getPath().toString() for status in fs.globStatus(path) or ())
+    return {folder: fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")) for folder in found}
+
+
+def version_name() -> str:
+    """Names a new folder so that later ones sort behind it."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 class TableStore:
-    """Named tables (``database.table``) stored as committed version folders."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str | None = None,
-        namespace: str = "default",
-        fmt: str = "parquet",
-    ):
+    """Named tables (``[catalog.]database.table``) stored as version folders."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None, namespace: str = "default", fmt: str = "parquet"):
         self.spark = spark
         base = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-        self.namespace = re.sub(r"[^A-Za-z0-9_.-]", "_", namespace)
-        self.root = f"{base}/hitlog_store/v{LAYOUT_VERSION}/{self.namespace}"
+        require_shared(spark, base)
+        self.base = f"{base}/hitlog_store"
+        self.root = f"{self.base}/v{LAYOUT_VERSION}/{re.sub(r'[^A-Za-z0-9_.-]', '_', namespace)}"
         self.fmt = fmt
-        self._versions: dict | None = None
-        self._registered: set = set()
-
-    # -- locations --------------------------------------------------------
-    @property
-    def commit_log(self) -> str:
-        return f"{self.root}/_commits"
-
-    @property
-    def start_log(self) -> str:
-        return f"{self.root}/_starts"
-
-    def partial_writes(self) -> DataFrame | None:
-        """Writes that started but never committed (``table_name``, ``path``):
-        output of stopped jobs, which no reader ever sees.  None before the
-        first write."""
-        try:
-            starts = self.spark.read.schema("table_name string, path string").parquet(self.start_log)
-        except AnalysisException:
-            return None
-        log = self.commits()
-        return starts if log is None else starts.join(log.select("path"), "path", "left_anti")
 
     def location(self, name: str) -> str:
         db, table = split_name(name)
-        return f"{self.root}/{db}/{table}"
+        return f"{self.root}/{db.rpartition('.')[2]}/{table}"
 
-    def _new_version(self, name: str) -> str:
-        return f"{self.location(name)}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    def _latest(self, name: str) -> str | None:
+        """Folder of the latest complete version."""
+        complete = [f for f, done in write_folders(self.spark, self.location(name) + "/v*").items() if done]
+        return complete[-1] if complete else None
 
-    # -- commit log -------------------------------------------------------
-    def commits(self) -> DataFrame | None:
-        """The commit log (``table_name``, ``path``, ``partition_by``,
-        ``committed_ms``), or None before the first commit."""
+    def partial_writes(self) -> list[str]:
+        """Folders of writes that were stopped; no reader ever sees them."""
+        return [f for f, done in write_folders(self.spark, self.root + "/*/*/v*").items() if not done]
+
+    def _catalog_location(self, name: str) -> str | None:
+        """Where the catalog's table of this name lies; None without one."""
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log)
-        except AnalysisException:
-            return None
-
-    def _latest(self) -> dict:
-        """Latest committed version per table, read once per store object
-        (one small job) and kept current by this object's own writes."""
-        if self._versions is None:
-            self._versions = {}
-            log = self.commits()
-            if log is not None:
-                for row in log.orderBy("committed_ms", "path").collect():
-                    parts = tuple(p for p in (row["partition_by"] or "").split(",") if p)
-                    self._versions[row["table_name"]] = (row["path"], parts)
-        return self._versions
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)}").where("col_name IN ('Location', 'Type')").collect()
+        except AnalysisException as error:
+            if "NOT_FOUND" in (error.getCondition() or ""):
+                return None
+            raise
+        return {r.col_name: r.data_type for r in rows}.get("Location", "")
+
+    def is_foreign(self, name: str) -> bool:
+        """True for a table of this name that no store made."""
+        location = self._catalog_location(name)
+        return location is not None and "/hitlog_store/v" not in location
 
     def exists(self, name: str) -> bool:
-        """True when a complete version of ``name`` was committed."""
-        return name in self._latest()
+        """True when the table is complete here or was made by others."""
+        return self._latest(name) is not None or self.is_foreign(name)
 
-    # -- catalog ----------------------------------------------------------
     def ensure_database(self, db: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(db)}")
 
-    def _register(self, name: str, path: str, partition_by: Sequence[str] = (), schema=None) -> None:
-        if (name, path) in self._registered:
+    def _register(self, name: str, path: str) -> None:
+        """Point the catalog at a version.  An entry with other columns is
+        replaced, any other one just moved, so it is never missing."""
+        location = self._catalog_location(name)
+        if location is not None and location.removeprefix("file:").rstrip("/") == path.removeprefix("file:").rstrip("/"):
             return
-        self._registered.add((name, path))
-        db, table = split_name(name)
-        self.ensure_database(db)
-        self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
-        if schema is None:
-            self.spark.catalog.createTable(name, path=path, source=self.fmt)
-        else:
-            self.spark.catalog.createTable(name, path=path, source=self.fmt, schema=schema)
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+        rows = self.spark.read.format(self.fmt).load(path)
+        self.ensure_database(split_name(name)[0])
+        if location is not None and self.spark.table(name).dtypes != rows.dtypes:
+            self.spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
+        columns = ", ".join(f"`{c}` {t}" for c, t in rows.dtypes)
+        place = path.replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({columns}) USING {self.fmt} LOCATION '{place}'")
+        self.spark.sql(f"ALTER TABLE {quoted(name)} SET LOCATION '{place}'")
 
     def read(self, name: str) -> DataFrame:
-        """The committed rows of ``name``; the catalog entry is pointed at them."""
-        if not self.exists(name):
-            raise LookupError(f"table {name} has no committed version in {self.root}")
-        path, parts = self._latest()[name]
-        self._register(name, path, parts)
+        """The complete rows of ``name``; the catalog entry is pointed at them."""
+        if self.is_foreign(name):
+            return self.spark.table(name)
+        path = self._latest(name)
+        if path is None:
+            raise LookupError(f"table {name} has no complete version in {self.root}")
+        self._register(name, path)
         return self.spark.read.format(self.fmt).load(path)
 
-    # -- writes -----------------------------------------------------------
-    def write(
-        self,
-        df: DataFrame,
-        name: str,
-        mode: str = SKIP,
-        partition_by: Sequence[str] = (),
-    ) -> bool:
-        """Write ``df`` as table ``name``.
-
-        ``mode="skip"`` leaves an existing table untouched and computes
-        nothing; ``mode="overwrite"`` replaces it atomically.  Returns True
-        when a new version was written.
+    def write(self, df: DataFrame, name: str, mode: str = SKIP) -> bool:
+        """Write ``df`` as table ``name``; True when a new version was written.
+
+        ``mode="skip"`` leaves an existing table untouched and computes nothing;
+        ``mode="overwrite"`` replaces it, unless others made it: that is an error.
         """
         if mode not in (SKIP, OVERWRITE):
             raise ValueError(f"unknown mode {mode!r}")
-        db, _ = split_name(name)
-        self.ensure_database(db)
         if mode == SKIP and self.exists(name):
             return False
-        path = self._new_version(name)
-        # Record the intent first, so a stopped write can be told apart later.
-        self.spark.range(1).select(
-            F.lit(name).alias("table_name"), F.lit(path).alias("path")
-        ).write.mode("append").parquet(self.start_log)
-        writer = df.write.format(self.fmt).mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        commit = self.spark.range(1).select(
-            F.lit(name).alias("table_name"),
-            F.lit(path).alias("path"),
-            F.lit(",".join(partition_by)).alias("partition_by"),
-            F.lit(int(time.time() * 1000)).cast("bigint").alias("committed_ms"),
-        )
-        commit.write.mode("append").parquet(self.commit_log)
-        self._latest()[name] = (path, tuple(partition_by))
-        self._register(name, path, partition_by, None if partition_by else df.schema)
+        if self.is_foreign(name):
+            raise ValueError(f"table {name} was not made by this library and is not replaced")
+        path = f"{self.location(name)}/{version_name()}"
+        df.write.format(self.fmt).mode("errorifexists").save(path)
+        self._register(name, path)
         return True
 
     def materialize_query(self, query: str, name: str, mode: str = SKIP) -> bool:
         """Run a SQL query and save its result as ``name`` (how a user adds a
         report of their own)."""
+        if mode == SKIP and self.exists(name):
+            return False
         return self.write(self.spark.sql(query), name, mode)
 
 

@@ -22,32 +22,9 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
-# Scan partition counts already planned in this process, by dataset path.
-_SCAN_SPLITS: dict[str, int] = {}
-
-
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a scan over the cluster's cores when it arrives in fewer
-    partitions (a single large row group, say).  Parsing is CPU-bound, so a
-    cheap round-robin shuffle of the raw rows pays for itself; a scan that
-    is already split finely enough is returned unchanged.  ``key`` names the
-    scanned path, so its split count is planned only once per process (it
-    only steers this choice, never a result)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = _SCAN_SPLITS.get(key) if key else None
-    if splits is None:
-        splits = df.rdd.getNumPartitions()
-        if key:
-            _SCAN_SPLITS[key] = splits
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines: ``file_id``, ``line_no``, ``value``, ``landed_at``."""
-    path = dataset_path(data_dir, ACCESS_LINES)
-    return spread(spark.read.parquet(path), key=path)
+    return read_dataset(spark, data_dir, ACCESS_LINES)
 
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +50,9 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     ``value`` (the line without its break) and ``path`` (the file it came
     from, taken from the scan's file metadata).
     """
-    return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("path"))
+    return spark.read.option("recursiveFileLookup", "true").text(path).select("value", F.col("_metadata.file_path").alias("path"))
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Full scan of a catalog table in any layer (``db.table``)."""
+    """Full scan of a catalog table in any layer (``[catalog.]db.table``)."""
     return spark.table(name)

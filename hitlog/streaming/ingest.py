@@ -1,43 +1,22 @@
 """Incremental ingest of landed lines, as a stream or as repeated batch runs.
 
-:class:`LineIngest` turns each new slice of landed lines (a Structured
-Streaming micro-batch, or the lines landed since the previous run) into:
-
-* ``bronze`` -- kept lines, once per (``file_id``, ``line_no``), with their
-  earliest landing and the seven bronze fields;
-* ``quarantine`` -- lines the grammar rejects, once per line position;
-* ``minutes`` -- per-UTC-minute deltas of requests, client and server errors;
-* ``alerts`` -- (client, five-minute window) pairs whose client-error count
-  crossed the alert threshold in this slice;
-* ``late`` -- lines whose instant lies before the watermark (two hours
-  before the latest instant among lines landed strictly earlier);
-* ``silver`` -- new versions of the silver date partitions the slice touches,
-  merged by silver's key with the committed partition.
-
-Everything a slice writes goes to a fresh attempt folder; the slice becomes
-visible only when one row naming that folder is appended to the commit log.
-A slice whose id is already committed is skipped, so a micro-batch replayed
-after a restart changes nothing, and an attempt stopped half-way is never
-read.  Nothing is ever deleted.
-
-State lives in the committed outputs, not in executor memory: redeliveries
-are recognised by an anti-join of the slice's line positions against the
-committed slices that held the same files (the commit log lists each
-slice's files and alert-window range, so only those slices are read); the
-watermark is one number in the commit log; silver partitions are merged
-from their committed version.
+:class:`LineIngest` keeps one growing table: every landed line position
+(``file_id``, ``line_no``) that was not there before, or now turns up with an
+earlier landing.  A slice (a Structured Streaming micro-batch, or one batch run)
+appends its new lines in one write to a folder of its own; the folder counts once
+Spark has marked it complete.  So a slice replayed after a restart changes
+nothing, and one stopped half-way is never read.
+
+All results follow from these lines by the same definitions as a single run over
+everything, whatever files, order and slices the lines came in.  A slice costs
+one anti-join on line positions and one write.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitlog.functions.grammar import BRONZE_FIELDS, is_well_formed
 from hitlog.functions.values import (
     CLIENT_ERROR,
     SERVER_ERROR,
@@ -47,285 +26,168 @@ from hitlog.functions.values import (
     utc_date,
     utc_minute,
 )
-from hitlog.operators.clean import clean_requests
-from hitlog.operators.parse import first_landing, parse_access_log
+from hitlog.operators.clean import SILVER_FIELDS, clean_requests
+from hitlog.operators.parse import first_landing, logged_requests, parse_access_log, reject_malformed
+from hitlog.sinks.catalog import version_name, write_folders
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, value string, landed_at timestamp"
-_COMMITS = (
-    "batch_id bigint, path string, max_instant timestamp, max_landed timestamp, touched array<string>, "
-    "files array<bigint>, window_lo timestamp, window_hi timestamp"
-)
-_NULL_DATE = "__null__"
-
 WATERMARK_DELAY_SECONDS = 2 * 3600
-# Slices with more files than this are deduplicated by join, not by a file list.
-MAX_LISTED_FILES = 10_000
 ALERT_WINDOW_SECONDS = 300
+FILES_PER_BATCH = 100
 
 
 class LineIngest:
-    """Exactly-once, restart-safe processing of landed lines into bronze,
-    quarantine, silver and running aggregates (see the module docstring)."""
+    """Exactly-once, restart-safe intake of landed lines (see the module
+    docstring).  Batch runs and a stream must not share one root: both number
+    slices from 0."""
 
     def __init__(self, spark: SparkSession, root: str, alert_threshold: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.alert_threshold = alert_threshold
 
-    # -- commit log -------------------------------------------------------
-    @property
-    def commit_log(self) -> str:
-        return f"{self.root}/_commits"
+    # -- stored slices ------------------------------------------------------
+    def _complete(self, kind: str) -> dict[int, str]:
+        """Folder of each complete write of ``kind``, by its number."""
+        folders = write_folders(self.spark, f"{self.root}/{kind}/number=*/attempt=*")
+        return {int(f.split("/number=")[1].split("/")[0]): f for f, done in folders.items() if done}
 
-    def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMITS).parquet(self.commit_log)
-        except AnalysisException:
-            return None
-
-    def _committed(self) -> list:
-        log = self.commits()
-        return [] if log is None else log.orderBy("batch_id").collect()
-
-    def _read(self, commits: list, part: str, schema: str) -> DataFrame:
-        paths = [f"{c['path']}/{part}" for c in commits]
-        if not paths:
+    def _read(self, kind: str, folders: list[str], schema: str) -> DataFrame:
+        schema += ", number bigint, attempt string"
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{kind}").parquet(*folders)
 
-    # -- committed outputs --------------------------------------------------
-    _BRONZE = "file_id bigint, line_no bigint, landed_at timestamp, " + ", ".join(f"{c} string" for c in BRONZE_FIELDS)
-    _QUARANTINE = LINE_SCHEMA
-    _MINUTES = "minute timestamp, requests bigint, client_errors bigint, server_errors bigint"
-    _ALERTS = "client_ip string, window_start timestamp, client_errors bigint, batch_id bigint"
-    _ALERT_COUNTS = "client_ip string, window_start timestamp, client_errors bigint"
-    _LATE = ("file_id bigint, line_no bigint, landed_at timestamp, event_time timestamp, "
-             "watermark timestamp, lag_seconds bigint")
-    _SILVER = (", ".join(f"{c} string" for c in BRONZE_FIELDS)
-               + ", timestamp_normalized timestamp, response_category string, event_date date")
+    def lines(self, after: int = -1) -> DataFrame:
+        """Lines of the slices numbered above ``after``, with their ``number``."""
+        folders = [f for n, f in self._complete("lines").items() if n > after]
+        return self._read("lines", folders, LINE_SCHEMA).drop("attempt")
 
+    def process(self, batch: DataFrame, number: int) -> bool:
+        """Take in one slice of landed lines; False when it was taken in before
+        (a replay) or holds nothing new."""
+        if number in self._complete("lines"):
+            return False
+        lines = first_landing(batch.select("file_id", "line_no", "value", "landed_at"))
+        seen = self.lines().select("file_id", "line_no", F.col("landed_at").alias("seen_at"))
+        known = (lines.file_id == seen.file_id) & (lines.line_no == seen.line_no) & (seen.seen_at <= lines.landed_at)
+        new = lines.join(seen, known, "left_anti")
+        if new.isEmpty():
+            return False
+        new.write.parquet(f"{self.root}/lines/number={number}/attempt={version_name()}")
+        return True
+
+    # -- results ------------------------------------------------------------
     def bronze(self) -> DataFrame:
-        return self._read(self._committed(), "bronze", self._BRONZE)
+        """Kept lines, once per position, with their earliest landing."""
+        return logged_requests(self.lines())
 
     def quarantine(self) -> DataFrame:
-        return self._read(self._committed(), "quarantine", self._QUARANTINE)
+        """Lines the grammar rejects, once per position."""
+        return first_landing(reject_malformed(self.lines().drop("number")))
 
-    def late_lines(self) -> DataFrame:
-        return self._read(self._committed(), "late", self._LATE)
+    def silver(self) -> DataFrame:
+        """Silver rows with ``event_date``, their UTC date."""
+        return _dated(clean_requests(parse_access_log(self.lines())))
 
-    def alerts_emitted(self) -> DataFrame:
-        return self._read(self._committed(), "alerts", self._ALERTS)
+    def _timed(self) -> DataFrame:
+        rows = self.bronze().withColumn("ts", parse_instant(F.col("timestamp")))
+        return rows.where(F.col("ts").isNotNull()).withColumn("category", status_category(F.col("response_code")))
 
     def minute_counts(self) -> DataFrame:
-        deltas = self._read(self._committed(), "minutes", self._MINUTES)
+        """Requests, client errors and server errors per UTC minute."""
         return (
-            deltas.groupBy(F.col("minute").alias("window_start"))
-            .agg(
-                F.sum("requests").alias("requests"),
-                F.sum("client_errors").alias("client_errors"),
-                F.sum("server_errors").alias("server_errors"),
-            )
-            .select(
-                "window_start",
-                (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
-                "requests",
-                "client_errors",
-                "server_errors",
-            )
-        )
-
-    def silver(self, commits: list | None = None) -> DataFrame:
-        """Current silver: per date partition, the latest committed version."""
-        commits = self._committed() if commits is None else commits
-        latest: dict[str, str] = {}
-        for c in commits:
-            for d in c["touched"] or []:
-                latest[d] = c["path"]
-        if not latest:
-            return self.spark.createDataFrame([], self._SILVER)
-        parts = [
-            self.spark.read.schema(self._SILVER).parquet(f"{path}/silver").where(
-                F.col("event_date").isNull() if d == _NULL_DATE else F.col("event_date") == F.lit(d).cast("date")
-            )
-            for d, path in sorted(latest.items())
-        ]
-        return reduce(DataFrame.unionByName, parts)
-
-    # -- one slice ----------------------------------------------------------
-    def process(self, batch: DataFrame, batch_id: int) -> bool:
-        """Process one slice of landed lines; False when it was already
-        committed (a replay) or empty."""
-        commits = self._committed()
-        if any(c["batch_id"] == batch_id for c in commits):
-            return False
-        lines = first_landing(batch.select("file_id", "line_no", "value", "landed_at")).cache()
-        if lines.isEmpty():
-            lines.unpersist()
-            return False
-        path = f"{self.root}/batch={batch_id:09d}/attempt={uuid.uuid4().hex}"
-
-        # Line positions already committed: only earlier slices that held
-        # one of this slice's files can hold a copy (the commit log lists the
-        # files of every slice, a handful each).
-        slice_files = lines.select("file_id").distinct()
-        if slice_files.limit(MAX_LISTED_FILES + 1).count() <= MAX_LISTED_FILES:
-            files = sorted(r[0] for r in slice_files.collect())
-            wanted = set(files)
-            # A slice committed without a file list may hold any file.
-            related = [c for c in commits if c["files"] is None or wanted.intersection(c["files"])]
-            keep = F.col("file_id").isin(files)
-        else:
-            # A large backlog: compare against every committed slice by join.
-            files, related, keep = None, commits, F.lit(True)
-        seen = (
-            self._read(related, "bronze", self._BRONZE).select("file_id", "line_no")
-            .unionByName(self._read(related, "quarantine", self._QUARANTINE).select("file_id", "line_no"))
-            .where(keep)
-        )
-        new = lines.join(seen, ["file_id", "line_no"], "left_anti").cache()
-
-        kept = parse_access_log(new, keep=("file_id", "line_no", "landed_at"))
-        kept.write.parquet(f"{path}/bronze")
-        new.where(~is_well_formed(F.col("value"))).write.parquet(f"{path}/quarantine")
-        bronze = self.spark.read.schema(self._BRONZE).parquet(f"{path}/bronze")
-        timed = (
-            bronze.withColumn("ts", parse_instant(F.col("timestamp")))
-            .withColumn("category", status_category(F.col("response_code")))
-            .cache()
-        )
-
-        # Running per-minute counts: this slice's deltas.
-        (
-            timed.where(F.col("ts").isNotNull())
-            .groupBy(utc_minute(F.col("ts")).alias("minute"))
+            self._timed()
+            .groupBy(utc_minute(F.col("ts")).alias("window_start"))
             .agg(
                 F.count(F.lit(1)).alias("requests"),
                 F.count(F.when(F.col("category") == CLIENT_ERROR, 1)).alias("client_errors"),
                 F.count(F.when(F.col("category") == SERVER_ERROR, 1)).alias("server_errors"),
             )
-            .write.parquet(f"{path}/minutes")
+            .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 MINUTE"))
+            .select("window_start", "window_end", "requests", "client_errors", "server_errors")
         )
 
-        # Client-error alerts: windows whose count crosses the threshold now.
-        deltas = (
-            timed.where(F.col("ts").isNotNull() & (F.col("category") == CLIENT_ERROR))
-            .groupBy("client_ip", truncate_seconds(F.col("ts"), ALERT_WINDOW_SECONDS).alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("client_errors"))
-        )
-        deltas.write.parquet(f"{path}/alert_counts")
-        deltas = self.spark.read.schema(self._ALERT_COUNTS).parquet(f"{path}/alert_counts")
-        window_lo, window_hi = deltas.agg(F.min("window_start"), F.max("window_start")).collect()[0]
-        # Only slices whose windows overlap this slice's can hold earlier counts.
-        overlapping = [
-            c for c in commits
-            if c["window_lo"] is not None and window_lo is not None
-            and c["window_lo"] <= window_hi and c["window_hi"] >= window_lo
-        ]
-        before = (
-            self._read(overlapping, "alert_counts", self._ALERT_COUNTS)
-            .join(deltas.select("client_ip", "window_start"), ["client_ip", "window_start"], "left_semi")
-            .groupBy("client_ip", "window_start")
-            .agg(F.sum("client_errors").alias("before"))
-        )
-        total = F.coalesce(F.col("before"), F.lit(0)) + F.col("client_errors")
-        (
-            deltas.join(before, ["client_ip", "window_start"], "left")
-            .where((F.coalesce(F.col("before"), F.lit(0)) < self.alert_threshold) & (total >= self.alert_threshold))
-            .select("client_ip", "window_start", total.alias("client_errors"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-            .write.parquet(f"{path}/alerts")
-        )
+    def alerts_emitted(self) -> DataFrame:
+        """(client, five-minute window) pairs whose client errors reached the
+        threshold, with their count at that moment and the slice that did it
+        (``batch_id``)."""
+        first = self.lines().groupBy("file_id", "line_no").agg(F.min_by("value", "number").alias("value"), F.min("number").alias("batch_id"))
+        rows = parse_access_log(first, keep=("batch_id",)).withColumn("ts", parse_instant(F.col("timestamp")))
+        errors = rows.where(F.col("ts").isNotNull() & (status_category(F.col("response_code")) == CLIENT_ERROR))
+        window = truncate_seconds(F.col("ts"), ALERT_WINDOW_SECONDS).alias("window_start")
+        counts = errors.groupBy("client_ip", window, "batch_id").agg(F.count(F.lit(1)).alias("n"))
+        so_far = F.sum("n").over(Window.partitionBy("client_ip", "window_start").orderBy("batch_id"))
+        counts = counts.withColumn("client_errors", so_far)
+        reached = (F.col("client_errors") >= self.alert_threshold) & (F.col("client_errors") - F.col("n") < self.alert_threshold)
+        return counts.where(reached).select("client_ip", "window_start", "client_errors", "batch_id")
 
-        # Late lines against the watermark of lines landed strictly earlier.
-        prior_max = max((c["max_instant"] for c in commits if c["max_instant"] is not None), default=None)
-        # Running maximum over landings in two levels: within a landing day
-        # (windowed per day) and across days (one row per day), so no single
-        # task ever orders all landings of a large slice.
+    def late_lines(self) -> DataFrame:
+        """Lines whose instant lies before the watermark, two hours before the
+        latest instant among lines landed strictly earlier."""
+        timed = self._timed()
+        # The running maximum goes over days, then within a day, so that no
+        # single task orders all landings.
         day = F.floor(F.unix_seconds("landed_at") / 86400)
-        per_landing = timed.groupBy("landed_at").agg(F.max("ts").alias("landing_max")).withColumn("day", day)
-        same_day = Window.partitionBy("day").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-        days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-        day_marks = (
-            per_landing.groupBy("day")
-            .agg(F.max("landing_max").alias("day_max"))
-            .select("day", F.max("day_max").over(days).alias("before_day"))
+        landings = timed.groupBy("landed_at").agg(F.max("ts").alias("latest")).withColumn("day", day)
+        before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        days = landings.groupBy("day").agg(F.max("latest").alias("latest")).select("day", F.max("latest").over(before).alias("before_day"))
+        within = Window.partitionBy("day").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+        latest = F.greatest(F.col("within_day"), F.col("before_day"))
+        marks = landings.withColumn("within_day", F.max("latest").over(within)).join(days, "day").select(
+            "landed_at", F.timestamp_seconds(F.unix_seconds(latest) - WATERMARK_DELAY_SECONDS).alias("watermark")
         )
-        prior = F.lit(prior_max).cast("timestamp")
-        marks = (
-            per_landing.withColumn("within_day", F.max("landing_max").over(same_day))
-            .join(day_marks, "day")
-            .select("landed_at", F.greatest("within_day", "before_day", prior).alias("latest_before"))
-        ).select(
+        return timed.join(marks, "landed_at").where(F.col("ts") < F.col("watermark")).select(
+            "file_id",
+            "line_no",
             "landed_at",
-            F.timestamp_seconds(F.unix_seconds("latest_before") - WATERMARK_DELAY_SECONDS).alias("watermark"),
-        )
-        (
-            timed.where(F.col("ts").isNotNull())
-            .join(marks, "landed_at")
-            .where(F.col("ts") < F.col("watermark"))
-            .select(
-                "file_id",
-                "line_no",
-                "landed_at",
-                F.col("ts").alias("event_time"),
-                "watermark",
-                (F.unix_seconds("watermark") - F.unix_seconds("ts")).alias("lag_seconds"),
-            )
-            .write.parquet(f"{path}/late")
-        )
-
-        # Silver: merge the touched date partitions with their committed rows.
-        rows = bronze.select(*BRONZE_FIELDS).withColumn(
-            "event_date", utc_date(parse_instant(F.col("timestamp")))
+            F.col("ts").alias("event_time"),
+            "watermark",
+            (F.unix_seconds("watermark") - F.unix_seconds("ts")).alias("lag_seconds"),
         )
-        touched = sorted(
-            _NULL_DATE if r["event_date"] is None else r["event_date"].isoformat()
-            for r in rows.select("event_date").distinct().collect()
-        )
-        current = self.silver(commits)
-        keep = F.lit(False)
-        for d in touched:
-            keep = keep | (F.col("event_date").isNull() if d == _NULL_DATE else F.col("event_date") == F.lit(d).cast("date"))
-        merged = clean_requests(current.where(keep).select(*BRONZE_FIELDS).unionByName(rows.select(*BRONZE_FIELDS)))
-        merged.withColumn("event_date", utc_date(F.col("timestamp_normalized"))).write.partitionBy(
-            "event_date"
-        ).parquet(f"{path}/silver")
 
-        stats = timed.agg(F.max("ts").alias("m"), F.max("landed_at").alias("l")).collect()[0]
-        max_instant = max([v for v in (prior_max, stats["m"]) if v is not None], default=None)
-        prior_landed = max((c["max_landed"] for c in commits if c["max_landed"] is not None), default=None)
-        batch_landed = lines.agg(F.max("landed_at")).collect()[0][0]
-        max_landed = max([v for v in (prior_landed, batch_landed) if v is not None], default=None)
-        self.spark.createDataFrame(
-            [(batch_id, path, max_instant, max_landed, touched, files, window_lo, window_hi)], _COMMITS
-        ).coalesce(1).write.mode("append").parquet(self.commit_log)
-        timed.unpersist()
-        new.unpersist()
-        lines.unpersist()
-        return True
+    # -- silver by date -----------------------------------------------------
+    def refresh_silver(self) -> DataFrame:
+        """Silver stored by UTC date, after recomputing only the dates that
+        slices taken in since the last refresh touch."""
+        done = max(self._complete("silver"), default=-1)
+        latest = max(self._complete("lines"), default=-1)
+        if latest > done:
+            keyed = lambda lines: _dated(parse_access_log(lines).withColumn("timestamp_normalized", parse_instant(F.col("timestamp"))))
+            touched = keyed(self.lines(after=done)).select(F.col("event_date").alias("touched")).distinct()
+            rows = keyed(self.lines()).join(touched, F.col("event_date").eqNullSafe(F.col("touched")), "left_semi")
+            _dated(clean_requests(rows)).write.partitionBy("event_date").parquet(
+                f"{self.root}/silver/number={latest}/attempt={version_name()}"
+            )
+        fields = ", ".join(f"{c} {'timestamp' if c == 'timestamp_normalized' else 'string'}" for c in SILVER_FIELDS)
+        stored = self._read("silver", list(self._complete("silver").values()), fields + ", event_date date")
+        # Of each date, the version of the last refresh that touched it holds.
+        current = stored.groupBy(F.col("event_date").alias("date")).agg(F.max("number").alias("last"))
+        holds = F.col("event_date").eqNullSafe(F.col("date")) & (F.col("number") == F.col("last"))
+        return stored.join(current, holds, "left_semi").select(*SILVER_FIELDS, "event_date")
 
     # -- running ------------------------------------------------------------
     def run_once(self, landed: DataFrame) -> bool:
-        """One batch run: process the lines landed after the latest landing
-        already committed.  A rerun with nothing new writes nothing.  Batch
-        runs and a stream must not share one root: both number slices from 0."""
-        commits = self._committed()
-        high = max((c["max_landed"] for c in commits if c["max_landed"] is not None), default=None)
-        fresh = landed if high is None else landed.where(F.col("landed_at") > F.lit(high))
-        next_id = (commits[-1]["batch_id"] + 1) if commits else 0
-        return self.process(fresh, next_id)
+        """One batch run: take in the lines not yet held, whenever they landed.
+        A rerun with nothing new writes nothing."""
+        return self.process(landed, max(self._complete("lines"), default=-1) + 1)
 
-    def start_stream(self, landing_dir: str, checkpoint_dir: str, files_per_batch: int = 1, file_glob: str | None = None):
+    def start_stream(self, landing_dir: str, checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH, file_glob: str | None = None):
         """Start a Structured Streaming query over Parquet files of landed
         lines arriving in ``landing_dir`` (only names matching ``file_glob``
-        when given), processing every file available now in arrival order,
-        with progress kept in ``checkpoint_dir``."""
+        when given), processing every file available now, with progress kept in
+        ``checkpoint_dir``."""
         reader = self.spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
         if file_glob:
             reader = reader.option("pathGlobFilter", file_glob)
-        stream = reader.parquet(landing_dir)
         return (
-            stream.writeStream.foreachBatch(lambda df, batch_id: self.process(df, batch_id))
+            reader.parquet(landing_dir)
+            .writeStream.foreachBatch(lambda df, number: self.process(df, number))
             .option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True)
             .start()
         )
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("event_date", utc_date(F.col("timestamp_normalized")))

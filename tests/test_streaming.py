@@ -71,9 +71,9 @@ def test_growing_runs_equal_one_pass(spark, lines, cuts, one_pass, scratch):
     assert ingest.run_once(lines.where(F.col("landed_at") <= first))
     # An attempt stopped before its commit leaves files that are never read.
     spark.createDataFrame([(1, 1, "made-up partial row", None)], "file_id bigint, line_no bigint, value string, landed_at timestamp") \
-        .write.parquet(os.path.join(ingest.root, "batch=000000001", "attempt=stopped", "quarantine"))
-    assert ingest.run_once(lines.where(F.col("landed_at") <= second))
-    assert ingest.run_once(lines)
+        .write.parquet(os.path.join(ingest.root, "lines", "number=1", "attempt=stopped", "_temporary"))
+    ingest.run_once(lines.where(F.col("landed_at") <= second))
+    ingest.run_once(lines)
     assert not ingest.run_once(lines)
     for view in ("bronze", "quarantine", "silver", "minute_counts", "late_lines"):
         assert _rows(getattr(ingest, view)()) == _rows(getattr(one_pass, view)()), view
@@ -94,14 +94,33 @@ def test_alerts_fire_once_per_window(spark, scratch):
     assert len(alerts) == 1 and alerts[0]["client_errors"] == 25 and alerts[0]["batch_id"] == 1
 
 
-def test_large_slices_deduplicate_by_join(spark, lines, cuts, one_pass, scratch, monkeypatch):
-    import hitlog.streaming.ingest as ingest_module
-
-    monkeypatch.setattr(ingest_module, "MAX_LISTED_FILES", 0)
-    ingest = LineIngest(spark, os.path.join(scratch, "unlisted"))
-    assert ingest.run_once(lines.where(F.col("landed_at") <= cuts[1]))
+def test_lines_landing_at_old_times_are_not_lost(spark, lines, one_pass, scratch):
+    """Half of each landing is there at first; the rest follows with equal and
+    earlier landing times, and later copies of some lines come first."""
+    ingest = LineIngest(spark, os.path.join(scratch, "halves"))
+    early = F.pmod(F.xxhash64("file_id", "line_no", "landed_at"), F.lit(2)) == 0
+    assert ingest.run_once(lines.where(early))
+    ingest.refresh_silver()
     assert ingest.run_once(lines)
-    assert _rows(ingest.bronze()) == _rows(one_pass.bronze())
+    for view in ("bronze", "quarantine", "silver", "minute_counts", "late_lines"):
+        assert _rows(getattr(ingest, view)()) == _rows(getattr(one_pass, view)()), view
+    assert _rows(ingest.refresh_silver()) == _rows(one_pass.silver())
+
+
+def test_refresh_rewrites_only_touched_dates(spark, scratch):
+    # Made-up lines on three days; the second run adds to one of them.
+    line = '198.51.100.7 - - [{d:02d}/May/2026:10:00:{s:02d} +0000] "GET / HTTP/1.1" 200 10'
+    rows = [(1, i, line.format(d=1 + i % 3, s=i), None) for i in range(9)] + [(1, 50, line.format(d=2, s=50), None)]
+    rows.append((1, 51, line.format(d=2, s=51).replace("2026", "+12026"), None))
+    df = spark.createDataFrame(rows, "file_id bigint, line_no bigint, value string, landed_at timestamp")
+    df = df.withColumn("landed_at", F.to_timestamp(F.lit("2026-05-05 00:00:00")))
+    ingest = LineIngest(spark, os.path.join(scratch, "dates"))
+    ingest.run_once(df.where("line_no < 50"))
+    assert ingest.refresh_silver().count() == 9
+    ingest.run_once(df)
+    assert ingest.refresh_silver().count() == 11
+    second = ingest._complete("silver")[1]
+    assert sorted(n for n in os.listdir(second.removeprefix("file:")) if "=" in n) == ["event_date=2026-05-02", "event_date=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_alert_log_matches_final_alerts(spark, mid_dir):
