@@ -4,8 +4,8 @@ signed changes.
 A batch of changes is counted, summed per group and committed as one small
 folder of signed totals; the totals are the sum of all commits.  A revised
 document is a delete of the old row and an insert of the new one.  Committing a
-batch again changes nothing, also after a stop halfway: a folder counts once
-Spark has marked it complete.
+batch again changes nothing, also after a stop halfway: each attempt has a folder of its
+own, which counts once Spark has marked it complete.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hitlog.llm.tables import in_small_batches, read_documents
 from hitlog.session import scratch_path
+from hitlog.sinks.catalog import version_name, write_folders
 
 GROUP = ("source", "lang", "tokenizer")
 TOTALS_SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -63,9 +64,10 @@ class TokenTotals:
     def __init__(self, spark: SparkSession, path: str, tokenizers: Mapping[str, object] = BUILT_IN):
         self.spark, self.path, self.tokenizers = spark, path.rstrip("/"), dict(tokenizers)
 
-    def _exists(self, path: str) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+    def commits(self) -> dict[str, str]:
+        """The folder of each committed batch: its first complete attempt."""
+        complete = [f for f, done in write_folders(self.spark, f"{self.path}/batch=*/attempt=*").items() if done]
+        return {folder.rpartition("/")[0].rpartition("=")[2]: folder for folder in reversed(complete)}
 
     def signed_totals(self, changes: DataFrame) -> DataFrame:
         """Sums of a batch: ``sign`` is 1 for an inserted row and -1 for a
@@ -78,18 +80,16 @@ class TokenTotals:
 
     def commit(self, batch: int, changes: DataFrame) -> bool:
         """Apply a batch once; False if it was applied before."""
-        folder = f"{self.path}/batch={int(batch)}"
-        if self._exists(f"{folder}/_SUCCESS"):
+        if str(int(batch)) in self.commits():
             return False
-        self.signed_totals(changes).write.mode("overwrite").parquet(folder)
+        self.signed_totals(changes).write.parquet(f"{self.path}/batch={int(batch)}/attempt={version_name()}")
         return True
 
     def read(self) -> DataFrame:
         """Current totals per group; groups with nothing left are gone."""
-        if not self._exists(self.path):
+        if not (commits := self.commits()):
             return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        # Spark skips folders that hold no finished file, so a stopped batch adds nothing.
-        totals = self.spark.read.schema(TOTALS_SCHEMA).parquet(self.path).groupBy(*GROUP)
+        totals = self.spark.read.schema(TOTALS_SCHEMA).parquet(*commits.values()).groupBy(*GROUP)
         return totals.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents <> 0 OR tokens <> 0")
 
 

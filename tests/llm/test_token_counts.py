@@ -29,7 +29,7 @@ def test_a_stopped_commit_is_done_again(spark, documents, scratch):
     totals = TokenTotals(spark, scratch + "/totals", {"words-1": BUILT_IN["words-1"]})
     rows = documents([(1, "a b c", "x")]).withColumn("sign", F.lit(1))
     # What a writer leaves that was stopped before it finished.
-    rows.write.parquet(scratch + "/totals/batch=1/_temporary/0/task")
+    rows.write.parquet(scratch + "/totals/batch=1/attempt=stopped/_temporary")
     assert read(totals) == {}
     assert totals.commit(1, rows) and read(totals) == {("x", "en", "words-1"): (1, 3)}
 
