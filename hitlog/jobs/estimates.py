@@ -51,6 +51,9 @@ def sampled_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sampled_status_mix(parse_access_log(read_access_lines(spark, data_dir)))
 
 
+FILES_PER_DATE = 16
+
+
 def export_silver(silver: DataFrame, folder: str) -> DataFrame:
     """Write silver under ``folder`` partitioned by UTC ``event_date`` (NULL
     times in their own partition) and read the folder back.
@@ -60,8 +63,10 @@ def export_silver(silver: DataFrame, folder: str) -> DataFrame:
     choice of a fresh folder.
     """
     out = with_event_date(silver)
-    out.write.mode("errorifexists").partitionBy("event_date").parquet(folder)
-    return silver.sparkSession.read.parquet(folder).select(*out.columns)
+    # A few tasks share each date, so that a date gets a few files.
+    share = F.pmod(F.xxhash64("client_ip", "timestamp"), F.lit(FILES_PER_DATE))
+    out.repartition("event_date", share).write.mode("errorifexists").partitionBy("event_date").parquet(folder)
+    return silver.sparkSession.read.schema(out.schema).parquet(folder).select(*out.columns)
 
 
 def export_silver_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:

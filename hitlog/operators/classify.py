@@ -128,11 +128,19 @@ def _score(model, rows: DataFrame) -> DataFrame:
 def score_clients(features: DataFrame, labels: DataFrame, folds: int = 3) -> DataFrame:
     """``client_ip``, ``bot_score`` in [0, 1] and ``is_bot`` (score >= 0.5)
     for every client in ``features``; ``labels`` holds ``client_ip`` and
-    ``label`` ('bot' or 'human')."""
+    ``label`` ('bot' or 'human').
+
+    Every training fold needs clients of both labels; without them an error says
+    so.  No clients give no scores."""
     y = labels.select("client_ip", (F.col("label") == "bot").cast("double").alias("y"))
     fold = F.pmod(F.xxhash64("client_ip"), F.lit(folds))
     labelled = _balanced(features.join(y, "client_ip").withColumn("fold", fold)).cache()
     unlabelled = features.join(y, "client_ip", "left_anti")
+    if features.isEmpty():
+        return features.select("client_ip", F.lit(0.0).alias("bot_score"), F.lit(False).alias("is_bot"))
+    filled = labelled.groupBy("y").agg(F.count_distinct("fold").alias("folds")).where("folds > 1").count()
+    if filled < 2:
+        raise ValueError("the classifier needs several labelled bots and humans among the clients")
 
     parts = []
     for k in range(folds):
