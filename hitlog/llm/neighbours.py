@@ -30,7 +30,9 @@ from hitlog.sources.tables import read_dataset
 SAMPLE_SIZE = 32768
 BRANCHES, LEAF_SAMPLE = 8, 32
 PROBES, WANTED_RECALL = 100, 0.97
-BLOCK_VECTORS, BLOCK_QUERIES = 256, 64
+BLOCK_VECTORS, BLOCK_QUERIES = 256, 256
+#: Answers that a task gathers before it thins them out or passes them on.
+KEPT_ANSWERS = 1 << 20
 
 
 class KMeansTree:
@@ -96,6 +98,26 @@ def nearest_in_block(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k:
     return ids[first], distances[first]
 
 
+def nearest_between(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Query, id and exact distance of at least the ``k`` nearest ``vectors`` of
+    each query.  A matrix product chooses them, with room for its rounding, so
+    that ties are decided on exact distances."""
+    rough = squared_distances(points, vectors)
+    limit = np.partition(rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+    room = 1e-9 * ((points**2).sum(axis=1) + (vectors**2).sum(axis=1).max())
+    query, found = np.nonzero(rough <= (limit + room)[:, None])
+    return queries[query], ids[found], np.sqrt(((vectors[found] - points[query]) ** 2).sum(axis=1))
+
+
+def merge_nearest(parts: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` nearest of each query over several answers."""
+    query, ids, distances = (np.concatenate(column) for column in zip(*parts))
+    order = np.lexsort((ids, distances, query))
+    query = query[order]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    return query[rank < k], ids[order][rank < k], distances[order][rank < k]
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     """A column of equally long arrays as rows of doubles."""
     values = column.flatten().to_numpy(zero_copy_only=False).astype(float)
@@ -175,14 +197,21 @@ def search_neighbours(embeddings: DataFrame, queries: str, k: int = 10, sample_s
         return df.join(leaves, "leaf").select("leaf", "vec_id", "vector", block).groupBy("leaf", "block").agg(gathered).drop("block")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, size = [], 0
         for batch in batches:
             for i in range(batch.num_rows):
                 asked, there = (batch.column(c).slice(i, 1).flatten() for c in ("asked", "there"))
-                ids, vectors = there.field("vec_id").to_numpy(), matrix(there.field("vector"))
-                for query, vector in zip(asked.field("vec_id").to_pylist(), matrix(asked.field("vector"))):
-                    found, distances = nearest_in_block(vector, ids, vectors, k + 1)
-                    columns = [pa.array(np.full(len(found), query)), pa.array(found), pa.array(distances)]
-                    yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+                queries, ids = asked.field("vec_id").to_numpy(), there.field("vec_id").to_numpy()
+                best.append(nearest_between(queries, matrix(asked.field("vector")), ids, matrix(there.field("vector")), k + 1))
+                size += len(best[-1][0])
+                if size > KEPT_ANSWERS:
+                    merged = merge_nearest(best, k + 1)
+                    best, size = [merged], len(merged[0])
+                    if size > KEPT_ANSWERS // 2:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in merged], ["query_id", "vec_id", "score"])
+                        best, size = [], 0
+        if best:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in merge_nearest(best, k + 1)], ["query_id", "vec_id", "score"])
 
     pairs = blocks(distinct, "asked", BLOCK_QUERIES).join(blocks(indexed, "there", BLOCK_VECTORS), "leaf").select("asked", "there")
     found = best_of(pairs.mapInArrow(compare, "query_id long, vec_id long, score double"), k + 1).drop("rank")
