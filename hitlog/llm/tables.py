@@ -11,6 +11,7 @@ from hitlog.sources.tables import read_dataset
 
 BATCH_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = 512
+PARALLELISM_KEY = "spark.sql.leafNodeDefaultParallelism"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,11 @@ def numbered(df: DataFrame) -> DataFrame:
     whole row as a struct, so that no name of its columns can clash.
 
     ``df`` must be a plain scan of stored files (or local rows): then every
-    evaluation numbers the rows alike, and results can be joined back.
+    evaluation numbers the rows alike, and results can be joined back.  Spark
+    cuts files by the number of cores it has at that moment, unless that number
+    is set; it is set here, so that executors may come and go in between.
     """
+    spark = df.sparkSession
+    if spark.conf.get(PARALLELISM_KEY, None) is None:
+        spark.conf.set(PARALLELISM_KEY, str(spark.sparkContext.defaultParallelism))
     return df.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"))
