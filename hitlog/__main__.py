@@ -16,13 +16,13 @@ import argparse
 import inspect
 import sys
 
-from hitlog.jobs import core, estimates, models, reports, streams
+from hitlog.jobs import core, derived, estimates, models, reports, streams
 
 
 def jobs() -> dict:
     """Job name -> function, for every (spark, data_dir) -> DataFrame function."""
     found = {}
-    for module in (core, reports, estimates, models, streams):
+    for module in (core, reports, derived, estimates, models, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -93,10 +93,11 @@ def save_sql_report(
     return store.read(table)
 
 
-def build_from_logs(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Build all tables from a folder of raw log files at any depth, plain or
-    compressed.  One row per table with its row count."""
-    return layers.build_all(spark, read_log_lines(spark, folder), store or TableStore(spark, namespace=folder))
+def build_from_logs(spark: SparkSession, folder: str, catalog: str = "spark_catalog", store: TableStore | None = None) -> DataFrame:
+    """Build all tables, in databases of ``catalog``, from a folder of raw log
+    files at any depth, plain or compressed.  One row per table with its row
+    count."""
+    return layers.build_all(spark, read_log_lines(spark, folder), store or TableStore(spark, namespace=folder, catalog=catalog))
 
 
 # --- gold reports --------------------------------------------------------------

@@ -109,8 +109,15 @@ def unparseable_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def utc_offset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows and parsed rows per UTC offset text."""
-    return traffic.utc_offset_counts(request_times(spark, data_dir))
+    """Silver rows per UTC offset text, and how many requests of each offset are
+    in files of servers that declare another one.  The check of every file is
+    kept as ``quality.file_offsets``."""
+    by_file = lines.offsets_by_file(_logged(spark, data_dir), read_log_files(spark, data_dir))
+    store = store_for(spark, data_dir)
+    store.write(by_file, "quality.offsets_by_file", OVERWRITE)
+    by_file = store.read("quality.offsets_by_file")
+    store.write(lines.offset_check(by_file), "quality.file_offsets", OVERWRITE)
+    return traffic.utc_offset_counts(request_times(spark, data_dir), by_file)
 
 
 def client_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,9 +365,17 @@ ORDER BY error_count DESC, day_of_week ASC LIMIT 1"""
 UNPARSEABLE_TIMESTAMPS_SQL = _S + """SELECT "timestamp", count(*) AS requests FROM silver
 WHERE timestamp_normalized IS NULL GROUP BY 1"""
 
-UTC_OFFSET_COUNTS_SQL = _S + """SELECT CASE WHEN contains("timestamp", ' ') THEN regexp_extract("timestamp", ' ([^ ]*)$', 1) END AS utc_offset,
-  count(*) AS requests, count(timestamp_normalized) AS parsed
-FROM silver GROUP BY 1"""
+_OFFSET_SQL = """CASE WHEN contains("timestamp", ' ') THEN regexp_extract("timestamp", ' ([^ ]*)$', 1) END"""
+
+UTC_OFFSET_COUNTS_SQL = _S + "," + logged_ctes_sql().removeprefix("WITH") + f""", wrong AS (
+  SELECT file_id, {_OFFSET_SQL} AS found FROM logged JOIN log_files USING (file_id)
+  WHERE {_OFFSET_SQL} IS DISTINCT FROM utc_offset
+), counts AS (
+  SELECT {_OFFSET_SQL} AS utc_offset, count(*) AS requests, count(timestamp_normalized) AS parsed FROM silver GROUP BY 1
+)
+SELECT *, (SELECT count(*) FROM wrong WHERE found IS NOT DISTINCT FROM utc_offset) AS mismatched_requests,
+  (SELECT count(DISTINCT file_id) FROM wrong WHERE found IS NOT DISTINCT FROM utc_offset) AS mismatched_files
+FROM counts"""
 
 CLIENT_ACTIVITY_SPAN_SQL = _S + f"""SELECT client_ip, count(*) AS requests, min(timestamp_normalized) AS first_seen,
   max(timestamp_normalized) AS last_seen, count(DISTINCT {_DATE}) AS active_days
@@ -400,7 +415,7 @@ SELECT (SELECT count(*) FROM sizes) AS counted,
   (SELECT max(s) FROM sizes) AS max_size"""
 
 # Sessions in SQL: a plain window per client (fine for a test-sized oracle).
-_SESSIONS_SQL = _S + """, inst AS (
+SESSIONS_SQL = _S + """, inst AS (
   SELECT client_ip, timestamp_normalized AS ts, count(*) AS c FROM silver
   WHERE timestamp_normalized IS NOT NULL GROUP BY 1, 2
 ), flagged AS (
@@ -416,9 +431,9 @@ _SESSIONS_SQL = _S + """, inst AS (
 )
 """
 
-CLIENT_SESSIONS_SQL = _SESSIONS_SQL + "SELECT * FROM sessions"
+CLIENT_SESSIONS_SQL = SESSIONS_SQL + "SELECT * FROM sessions"
 
-SESSION_SUMMARY_PER_DAY_SQL = _SESSIONS_SQL + """SELECT CAST(session_start AS DATE) AS event_date, count(*) AS sessions,
+SESSION_SUMMARY_PER_DAY_SQL = SESSIONS_SQL + """SELECT CAST(session_start AS DATE) AS event_date, count(*) AS sessions,
   CAST(sum(requests) AS BIGINT) AS requests, CAST(avg(requests) AS DOUBLE) AS avg_requests,
   CAST(avg(duration_seconds) AS DOUBLE) AS avg_duration_seconds, count(*) FILTER (WHERE requests = 1) AS bounces
 FROM sessions GROUP BY 1"""

@@ -18,11 +18,11 @@ from hitlog.functions.grammar import BRONZE_FIELDS
 from hitlog.functions.values import CLIENT_ERROR, parse_instant, status_category, truncate_seconds
 from hitlog.jobs.core import store_for
 from hitlog.jobs.reports import logged_ctes_sql
-from hitlog.jobs.core import SILVER_OF_LINES_SQL
+from hitlog.jobs.core import SILVER_OF_LINES_SQL, silver_ctes_sql
 from hitlog.operators.sessions import sessionize
 from hitlog.operators.clean import SILVER_FIELDS
-from hitlog.sources.tables import ACCESS_LINES, dataset_path, read_access_lines
-from hitlog.streaming.ingest import ALERT_WINDOW_SECONDS, LineIngest
+from hitlog.sources.tables import ACCESS_LINES, COLLECTOR_RECORDS, dataset_path, read_access_lines, read_dataset
+from hitlog.streaming.ingest import ALERT_WINDOW_SECONDS, LineIngest, RecordMerge
 
 
 def line_ingest(spark: SparkSession, data_dir: str, kind: str) -> LineIngest:
@@ -64,6 +64,13 @@ def refresh_silver_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_increment(spark, data_dir, "refresh_silver_dates").refresh_silver()
 
 
+def merge_collector_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver of the collector's records, with redeliveries counted once and
+    corrections applied; each run takes in what has landed since."""
+    merge = RecordMerge(spark, f"{store_for(spark, data_dir, COLLECTOR_RECORDS).root}/_ingest/merge_collector_feed")
+    return merge.run_once(read_dataset(spark, data_dir, COLLECTOR_RECORDS))
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze from the line stream, once per line position, earliest landing."""
     return run_stream(spark, data_dir, "stream_bronze_ingest").bronze()
@@ -128,6 +135,10 @@ STREAM_SILVER_UPSERT_SQL = SILVER_OF_LINES_SQL + "SELECT * FROM silver"
 
 REFRESH_SILVER_DATES_SQL = SILVER_OF_LINES_SQL + "SELECT *, CAST(timestamp_normalized AS DATE) AS event_date FROM silver"
 
+MERGE_COLLECTOR_FEED_SQL = silver_ctes_sql("SELECT " + ", ".join(f'"{c}"' for c in BRONZE_FIELDS) + """ FROM (
+  SELECT *, row_number() OVER (PARTITION BY delivery_id, position ORDER BY landed_at DESC) AS nth FROM collector_records
+) WHERE nth = 1""") + "SELECT * FROM silver"
+
 STREAM_REQUESTS_PER_MINUTE_SQL = _LOGGED + """SELECT date_trunc('minute', ts) AS window_start,
   date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end, count(*) AS requests,
   count(*) FILTER (WHERE response_category = 'Client Error') AS client_errors,

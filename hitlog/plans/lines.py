@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from hitlog.functions.grammar import is_well_formed
 from hitlog.operators.ranks import nearest_rank_by
 from hitlog.functions.urls import referrer_host, referrer_path, url_path_no_fragment
+from hitlog.plans.traffic import utc_offset_text
 from hitlog.functions.values import (
     CLIENT_ERROR,
     SERVER_ERROR,
@@ -339,3 +340,22 @@ def offset_mismatch_by_file(logged: DataFrame, log_files: DataFrame) -> DataFram
             F.sum(F.when(~F.col("offset").eqNullSafe(F.col("utc_offset")), F.col("n")).otherwise(0)).alias("mismatched"),
         )
     )
+
+
+def offsets_by_file(logged: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Logged requests per listed file and offset text in their times:
+    ``file_id``, ``declared`` (by the file's server), ``offset``, ``requests``
+    and ``mismatched``, whether the two differ.  A file without requests has one
+    row with none."""
+    offset = utc_offset_text(F.col("timestamp")).alias("offset")
+    counts = logged.groupBy("file_id", offset).agg(F.count(F.lit(1)).alias("requests"))
+    files = log_files.select("file_id", F.col("utc_offset").alias("declared"))
+    wrong = F.col("requests").isNotNull() & ~F.col("offset").eqNullSafe(F.col("declared"))
+    return files.join(counts, "file_id", "left").withColumn("mismatched", wrong).fillna(0, ["requests"])
+
+
+def offset_check(by_file: DataFrame) -> DataFrame:
+    """Per listed file, its requests and how many mismatch the declared offset."""
+    return by_file.groupBy("file_id", "declared").agg(
+        F.sum("requests").alias("requests"), F.sum(F.when(F.col("mismatched"), F.col("requests")).otherwise(0)).alias("mismatched")
+    )

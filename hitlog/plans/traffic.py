@@ -199,11 +199,19 @@ def utc_offset_text(timestamp: Column) -> Column:
     return F.when(timestamp.contains(" "), F.substring_index(timestamp, " ", -1))
 
 
-def utc_offset_counts(silver: DataFrame) -> DataFrame:
-    """Rows and parsed rows per UTC offset text."""
-    return silver.groupBy(utc_offset_text(F.col("timestamp")).alias("utc_offset")).agg(
+def utc_offset_counts(silver: DataFrame, by_file: DataFrame) -> DataFrame:
+    """Per UTC offset text: rows, parsed rows, and the logged requests with it
+    in files whose server declares another offset, with the number of these
+    files.  ``by_file`` comes from :func:`hitlog.plans.lines.offsets_by_file`."""
+    counts = silver.groupBy(utc_offset_text(F.col("timestamp")).alias("utc_offset")).agg(
         F.count(F.lit(1)).alias("requests"), F.count(_ts()).alias("parsed")
     )
+    wrong = by_file.where("mismatched").groupBy(F.col("offset").alias("found")).agg(
+        F.sum("requests").alias("mismatched_requests"), F.count(F.lit(1)).alias("mismatched_files")
+    )
+    return counts.join(wrong, F.col("utc_offset").eqNullSafe(F.col("found")), "left").drop("found").fillna(
+        0, ["mismatched_requests", "mismatched_files"]
+    )
 
 
 def client_activity_span(silver: DataFrame) -> DataFrame:

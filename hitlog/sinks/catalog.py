@@ -66,8 +66,10 @@ def version_name() -> str:
 class TableStore:
     """Named tables (``[catalog.]database.table``) stored as version folders."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, namespace: str = "default", fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str | None = None, namespace: str = "default", fmt: str = "parquet", catalog: str | None = None):
+        """``catalog`` goes before table names that have none."""
         self.spark = spark
+        self.catalog = catalog
         base = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         require_shared(spark, base)
         self.base = f"{base}/hitlog_store"
@@ -78,6 +80,10 @@ class TableStore:
         db, table = split_name(name)
         return f"{self.root}/{db.rpartition('.')[2]}/{table}"
 
+    def _full(self, name: str) -> str:
+        """A table's name with its catalog."""
+        return f"{self.catalog}.{name}" if self.catalog and name.count(".") == 1 else name
+
     def _latest(self, name: str) -> str | None:
         """Folder of the latest complete version."""
         complete = [f for f, done in write_folders(self.spark, self.location(name) + "/v*").items() if done]
@@ -90,7 +96,7 @@ class TableStore:
     def _catalog_location(self, name: str) -> str | None:
         """Where the catalog's table of this name lies; None without one."""
         try:
-            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)}").where("col_name IN ('Location', 'Type')").collect()
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(self._full(name))}").where("col_name IN ('Location', 'Type')").collect()
         except AnalysisException as error:
             if "NOT_FOUND" in (error.getCondition() or ""):
                 return None
@@ -107,11 +113,13 @@ class TableStore:
         return self._latest(name) is not None or self.is_foreign(name)
 
     def ensure_database(self, db: str) -> None:
+        db = f"{self.catalog}.{db}" if self.catalog and "." not in db else db
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(db)}")
 
     def _register(self, name: str, path: str) -> None:
         """Point the catalog at a version.  An entry with other columns is
         replaced, any other one just moved, so it is never missing."""
+        name = self._full(name)
         location = self._catalog_location(name)
         if location is not None and location.removeprefix("file:").rstrip("/") == path.removeprefix("file:").rstrip("/"):
             return
@@ -127,7 +135,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The complete rows of ``name``; the catalog entry is pointed at them."""
         if self.is_foreign(name):
-            return self.spark.table(name)
+            return self.spark.table(self._full(name))
         path = self._latest(name)
         if path is None:
             raise LookupError(f"table {name} has no complete version in {self.root}")

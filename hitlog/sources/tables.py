@@ -10,6 +10,7 @@ ACCESS_LINES = "access_lines"
 LOG_FILES = "log_files"
 REQUEST_RECORDS = "request_records"
 CLIENT_FLAGS = "client_flags"
+COLLECTOR_RECORDS = "collector_records"
 
 
 def dataset_path(data_dir: str, name: str) -> str:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hitlog.functions.grammar import BRONZE_FIELDS
 from hitlog.functions.values import (
     CLIENT_ERROR,
     SERVER_ERROR,
@@ -27,26 +28,26 @@ from hitlog.functions.values import (
     utc_minute,
 )
 from hitlog.operators.clean import SILVER_FIELDS, clean_requests
-from hitlog.operators.parse import first_landing, logged_requests, parse_access_log, reject_malformed
+from hitlog.operators.parse import BRONZE_SCHEMA, first_landing, logged_requests, parse_access_log, reject_malformed
 from hitlog.sinks.catalog import version_name, write_folders
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, value string, landed_at timestamp"
+RECORD_KEY = ("delivery_id", "position", "landed_at")
+RECORD_SCHEMA = "delivery_id bigint, position bigint, landed_at timestamp, " + BRONZE_SCHEMA
+SILVER_SCHEMA = ", ".join(f"{c} {'timestamp' if c == 'timestamp_normalized' else 'string'}" for c in SILVER_FIELDS)
 WATERMARK_DELAY_SECONDS = 2 * 3600
 ALERT_WINDOW_SECONDS = 300
 FILES_PER_BATCH = 100
 
 
-class LineIngest:
-    """Exactly-once, restart-safe intake of landed lines (see the module
-    docstring).  Batch runs and a stream must not share one root: both number
-    slices from 0."""
+class SliceStore:
+    """Numbered slices of rows, each in a folder that counts once Spark has
+    marked it complete."""
 
-    def __init__(self, spark: SparkSession, root: str, alert_threshold: int = 20):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.alert_threshold = alert_threshold
 
-    # -- stored slices ------------------------------------------------------
     def _complete(self, kind: str) -> dict[int, str]:
         """Folder of each complete write of ``kind``, by its number."""
         folders = write_folders(self.spark, f"{self.root}/{kind}/number=*/attempt=*")
@@ -58,6 +59,19 @@ class LineIngest:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/{kind}").parquet(*folders)
 
+    def _write(self, rows: DataFrame, kind: str, number: int, *partitions: str) -> None:
+        rows.write.partitionBy(*partitions).parquet(f"{self.root}/{kind}/number={number}/attempt={version_name()}")
+
+
+class LineIngest(SliceStore):
+    """Exactly-once, restart-safe intake of landed lines (see the module
+    docstring).  Batch runs and a stream must not share one root: both number
+    slices from 0."""
+
+    def __init__(self, spark: SparkSession, root: str, alert_threshold: int = 20):
+        super().__init__(spark, root)
+        self.alert_threshold = alert_threshold
+
     def lines(self, after: int = -1) -> DataFrame:
         """Lines of the slices numbered above ``after``, with their ``number``."""
         folders = [f for n, f in self._complete("lines").items() if n > after]
@@ -74,7 +88,7 @@ class LineIngest:
         new = lines.join(seen, known, "left_anti")
         if new.isEmpty():
             return False
-        new.write.parquet(f"{self.root}/lines/number={number}/attempt={version_name()}")
+        self._write(new, "lines", number)
         return True
 
     # -- results ------------------------------------------------------------
@@ -156,11 +170,8 @@ class LineIngest:
             keyed = lambda lines: _dated(parse_access_log(lines).withColumn("timestamp_normalized", parse_instant(F.col("timestamp"))))
             touched = keyed(self.lines(after=done)).select(F.col("event_date").alias("touched")).distinct()
             rows = keyed(self.lines()).join(touched, F.col("event_date").eqNullSafe(F.col("touched")), "left_semi")
-            _dated(clean_requests(rows)).write.partitionBy("event_date").parquet(
-                f"{self.root}/silver/number={latest}/attempt={version_name()}"
-            )
-        fields = ", ".join(f"{c} {'timestamp' if c == 'timestamp_normalized' else 'string'}" for c in SILVER_FIELDS)
-        stored = self._read("silver", list(self._complete("silver").values()), fields + ", event_date date")
+            self._write(_dated(clean_requests(rows)), "silver", latest, "event_date")
+        stored = self._read("silver", list(self._complete("silver").values()), SILVER_SCHEMA + ", event_date date")
         # Of each date, the version of the last refresh that touched it holds.
         current = stored.groupBy(F.col("event_date").alias("date")).agg(F.max("number").alias("last"))
         holds = F.col("event_date").eqNullSafe(F.col("date")) & (F.col("number") == F.col("last"))
@@ -189,5 +200,35 @@ class LineIngest:
         )
 
 
+class RecordMerge(SliceStore):
+    """Silver of collector records that are delivered again and corrected.
+
+    Every delivery of a record is kept, and the latest of each counts, so a
+    correction takes back what the corrected one did to silver.  Runs may be
+    stopped at any point: the next one goes on from the complete slices.
+    """
+
+    def run_once(self, landed: DataFrame) -> DataFrame:
+        """Take in the records not yet held and return silver.  A run without
+        new records writes nothing."""
+        held = self._complete("records")
+        seen = self._read("records", list(held.values()), RECORD_SCHEMA).select(*RECORD_KEY)
+        new = landed.join(seen, list(RECORD_KEY), "left_anti").dropDuplicates(RECORD_KEY)
+        latest = max(held, default=-1)
+        if not new.isEmpty():
+            latest += 1
+            self._write(new.select(*RECORD_KEY, *BRONZE_FIELDS), "records", latest)
+        if latest >= 0 and latest not in self._complete("silver"):
+            self._write(clean_requests(self.counting()), "silver", latest)
+        current = [f for n, f in self._complete("silver").items() if n == latest]
+        return self._read("silver", current, SILVER_SCHEMA).select(*SILVER_FIELDS)
+
+    def counting(self) -> DataFrame:
+        """The latest delivery of each record."""
+        records = self._read("records", list(self._complete("records").values()), RECORD_SCHEMA)
+        row = F.max_by(F.struct(*BRONZE_FIELDS), "landed_at").alias("row")
+        return records.groupBy("delivery_id", "position").agg(row).select("row.*")
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_date", utc_date(F.col("timestamp_normalized")))

@@ -7,10 +7,10 @@ import os
 import duckdb
 import pytest
 
-from hitlog.jobs import core, reports, streams
+from hitlog.jobs import core, derived, reports, streams
 from tests.conftest import data_root
 
-VIEWS = ("access_lines", "log_files", "request_records", "client_flags")
+VIEWS = ("access_lines", "log_files", "request_records", "client_flags", "collector_records")
 
 CASES = {
     "build_bronze": (core.build_bronze, core.BUILD_BRONZE_SQL),
@@ -23,7 +23,7 @@ CASES = {
     "response_size_analysis": (core.response_size_analysis, core.RESPONSE_SIZE_ANALYSIS_SQL),
     "client_error_by_day_of_week": (core.client_error_by_day_of_week, core.CLIENT_ERROR_BY_DAY_OF_WEEK_SQL),
 }
-for _module in (reports, streams):
+for _module in (reports, streams, derived):
     for _name in [n for n in dir(_module) if n.endswith("_SQL") and not n.startswith("_")]:
         _job = _name[: -len("_SQL")].lower()
         if getattr(getattr(_module, _job, None), "__module__", "") == _module.__name__:
