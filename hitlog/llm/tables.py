@@ -11,7 +11,8 @@ from hitlog.sources.tables import read_dataset
 
 BATCH_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = 512
-PARALLELISM_KEY = "spark.sql.leafNodeDefaultParallelism"
+SPLITS_KEY = "spark.sql.files.minPartitionNum"
+LEAST_SPLITS = 32
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +61,11 @@ def numbered(df: DataFrame) -> DataFrame:
 
     ``df`` must be a plain scan of stored files (or local rows): then every
     evaluation numbers the rows alike, and results can be joined back.  Spark
-    cuts files by the number of cores it has at that moment, unless that number
-    is set; it is set here, so that executors may come and go in between.
+    cuts small inputs by the number of cores it has at that moment, unless the
+    session sets a number of splits.  It is set here, so that executors may come
+    and go between two scans.
     """
     spark = df.sparkSession
-    if spark.conf.get(PARALLELISM_KEY, None) is None:
-        spark.conf.set(PARALLELISM_KEY, str(spark.sparkContext.defaultParallelism))
+    if spark.conf.get(SPLITS_KEY, None) is None:
+        spark.conf.set(SPLITS_KEY, str(max(LEAST_SPLITS, spark.sparkContext.defaultParallelism)))
     return df.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"))
