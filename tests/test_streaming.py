@@ -18,7 +18,9 @@ def _rows(df):
 
 @pytest.fixture(scope="module")
 def lines(spark, small_dir):
-    return read_access_lines(spark, small_dir).cache()
+    lines = read_access_lines(spark, small_dir).cache()
+    yield lines
+    lines.unpersist()
 
 
 @pytest.fixture(scope="module")
