@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from hitlog.llm import lm
-from hitlog.llm.lm import count_corpus, fit_contexts, score_texts
+from hitlog.llm.lm import BEFORE, ORDER, count_corpus, fit_grams, gram_chances, score_texts
 
 TRAIN = ["the cat sat on the mat", "The cat ate", "", None, "a a a b é", "dog\tdog\ndog"]
 TEST = ["the cat sat", "unseen wörds", "", None, "a b", "The dog dog"]
@@ -16,15 +16,15 @@ def naive_ppm(train):
     """Chances of the next byte by following the escapes one at a time."""
     counts = defaultdict(Counter)
     for text in train:
-        data = b"\xfe\xfe\xfe" + (text or "").encode() + b"\xff"
-        for i in range(3, len(data)):
-            for k in range(4):
+        data = BEFORE + (text or "").encode() + b"\xff"
+        for i in range(ORDER, len(data)):
+            for k in range(ORDER + 1):
                 counts[data[i - k : i]][data[i]] += 1
 
     def chance(context, symbol):
         excluded, p = set(), 1.0
-        for k in range(3, -1, -1):
-            seen = counts.get(context[3 - k :])
+        for k in range(ORDER, -1, -1):
+            seen = counts.get(context[ORDER - k :])
             left = {s: n for s, n in (seen or {}).items() if s not in excluded}
             if left:
                 total = sum(left.values()) + len(left)
@@ -37,7 +37,9 @@ def naive_ppm(train):
     return chance
 
 
-def test_scores_match_step_by_step_prediction(spark, documents, monkeypatch):
+@pytest.mark.parametrize("max_grams", [1 << 20, 20, 1])
+def test_scores_match_step_by_step_prediction(spark, documents, monkeypatch, max_grams):
+    monkeypatch.setattr(lm, "MAX_GRAMS", max_grams)
     monkeypatch.setattr(lm, "MAX_FREQUENT", 12)
     counts = count_corpus(documents(list(enumerate(TRAIN))))
     got = {r.doc_id: r for r in score_texts(documents(list(enumerate(TEST))), counts).collect()}
@@ -46,19 +48,30 @@ def test_scores_match_step_by_step_prediction(spark, documents, monkeypatch):
     words = Counter(w for t in TRAIN for w in tokens(t))
     total, distinct = sum(words.values()), len(words)
     for i, text in enumerate(TEST):
-        data = b"\xfe\xfe\xfe" + (text or "").encode() + b"\xff"
-        assert got[i].score == pytest.approx(sum(math.log10(chance(data[k - 3 : k], data[k])) for k in range(3, len(data))), rel=1e-5)
+        data = BEFORE + (text or "").encode() + b"\xff"
+        assert got[i].score == pytest.approx(sum(math.log10(chance(data[k - ORDER : k], data[k])) for k in range(ORDER, len(data))), rel=1e-5)
         own = tokens(text)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(w in words for w in own), total)
         assert got[i].base_score == pytest.approx(sum(math.log10((words[w] + 1) / (total + distinct + 1)) for w in own))
 
 
-def test_chances_add_up_and_rare_contexts_are_left_out(spark, documents, monkeypatch):
-    monkeypatch.setattr(lm, "MAX_CONTEXTS", 20)
-    model = fit_contexts(count_corpus(documents(list(enumerate(TRAIN)))))
-    chances = 10.0 ** model.log_chance.astype(float)
-    chances[:, 0xFE] = 0
-    assert 1 < len(chances) <= 61 and np.allclose(chances.sum(axis=1), 1, atol=1e-4)
+def test_chances_add_up_in_every_context(spark, documents):
+    grams = fit_grams(count_corpus(documents(list(enumerate(TRAIN)))))
+    contexts = {r[0] for r in grams.selectExpr("shiftright(gram, 8)").collect()}
+    contexts |= {int.from_bytes(c) for c in (b"x cat", b"zzzzz", b"zz at", b"zzzz ")}
+    asked = spark.createDataFrame([(c << 8 | s,) for c in contexts for s in range(256) if s != 0xFE], "gram long")
+    sums = defaultdict(float)
+    for gram, chance in gram_chances(asked, grams).collect():
+        sums[gram >> 8] += 10**chance
+    assert set(sums) == contexts and list(sums.values()) == pytest.approx([1] * len(sums))
+
+
+def test_rare_contexts_keep_their_own_predictions(spark, documents):
+    common, rare = "the cat sat on the mat " * 5000, "qu'elle était quelquefois"
+    counts = count_corpus(documents([(1, common), (2, rare)]))
+    got = {r.doc_id: r.score for r in score_texts(documents([(2, rare)]), counts).collect()}
+    chance, data = naive_ppm([common, rare]), BEFORE + rare.encode() + b"\xff"
+    assert got[2] == pytest.approx(sum(math.log10(chance(data[k - ORDER : k], data[k])) for k in range(ORDER, len(data))))
 
 
 def test_nothing_to_learn_from(spark, documents, odd_rows):
