@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from hitlog.llm.tables import read_documents
 
-# Known sentences as published, normalised: lower case, letters and digits only.
+# Known sentences as published, cut where SENTENCE_END cuts them and normalised: lower
+# case, letters and digits only, without what AROUND matches.
 SENTENCES = {
     "apache-short": "licensed under the apache license version 2 0",
     "apache-grant": "licensed under the apache license version 2 0 the license",
@@ -27,16 +28,29 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "gpl3-short": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "mit-terms": "licensed under the terms of the mit license",
+    "mit-distributed": "distributed under the mit license",
+    "apache-name": "licensed under the apache license 2 0",
+    "apache-name-last": "licensed under the apache 2 0 license",
+    "isc-grant-and": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "gpl3-short": "licensed under the gnu general public license version 3",
+    "gpl3-short-v": "licensed under the gnu general public license v3 0",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl3-later": "either version 3 of the license or at your option any later version",
+    "gpl2-later": "either version 2 of the license or at your option any later version",
+    "gpl2-version": "version 2 of the license",
+    "gpl-free": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2-free": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl3-only": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 3",
+    "gpl2-only": "you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation",
     "mpl-terms": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl-short": "licensed under the mozilla public license 2 0",
     "cc-by-short": "licensed under cc by 4 0",
     "cc-by-sa-short": "licensed under cc by sa 4 0",
     "cc-by-nc-short": "licensed under cc by nc 4 0",
-    "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc-by-sa": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
-    "cc-by-nc": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "cc-by": "licensed under a creative commons attribution 4 0 international license",
+    "cc-by-sa": "licensed under a creative commons attribution sharealike 4 0 international license",
+    "cc-by-nc": "licensed under a creative commons attribution noncommercial 4 0 international license",
     "reserved": "all rights reserved",
 }
 
@@ -51,11 +65,23 @@ RULES = (
     ("Apache-2.0", ("apache-short",)),
     ("MIT", ("mit-short",)),
     ("MIT", ("mit-short-release",)),
+    ("MIT", ("mit-terms",)),
+    ("MIT", ("mit-distributed",)),
+    ("Apache-2.0", ("apache-name",)),
+    ("Apache-2.0", ("apache-name-last",)),
     ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
     ("GPL-3.0-or-later", ("gpl-free",)),
+    ("GPL-3.0-or-later", ("gpl-terms", "gpl3-later")),
     ("GPL-2.0-or-later", ("gpl2-free",)),
+    ("GPL-2.0-or-later", ("gpl-terms", "gpl2-later")),
+    ("GPL-2.0-only", ("gpl-terms", "gpl2-version")),
+    ("GPL-2.0-only", ("gpl2-only",)),
+    ("GPL-3.0-only", ("gpl3-only",)),
     ("GPL-3.0-only", ("gpl3-short",)),
+    ("GPL-3.0-only", ("gpl3-short-v",)),
     ("MPL-2.0", ("mpl-terms",)),
+    ("MPL-2.0", ("mpl-short",)),
     ("CC-BY-4.0", ("cc-by-short",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-short",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-short",)),
@@ -67,10 +93,15 @@ RULES = (
 
 #: Every known sentence holds one of these words; texts without any are skipped.
 CUES = r"(?i)licen[sc]ed?|copyright|redistribut|permission|all\W+rights"
-#: Sentences end at a stop followed by white space, at a colon or semicolon, at an
+#: What a notice calls the work, and where it says that the full text is.
+AROUND = (
+    r"^th(?:is|e) (?:project|work|software|program|library|package|repository|source code|code|file|document|module) is (?=(?:licensed|released|distributed) under )"
+    r"| see (?:the )?(?:license|copying)(?: (?:license|copying|md|txt|file))* for (?:more )?(?:details|information)$"
+)
+#: Sentences end at a stop followed by white space (but not in "v. 2.0"), at a colon or semicolon, at an
 #: empty line and at a copyright line.  Other line breaks are white space, as
 #: licences are wrapped.
-SENTENCE_END = r"[.!?][\s\"']+|[:;]|\n\s*\n|[.!?]$|(?im:^\s*copyright (?:\(c\)|©|[0-9])[^\n]*\n)"
+SENTENCE_END = r"(?<!\b[vV])[.!?][\s\"']+|[:;]|\n\s*\n|[.!?]$|(?im:^\s*copyright (?:\(c\)|©|[0-9])[^\n]*\n)"
 
 
 def licence_sentences(text: str) -> Column:
@@ -82,7 +113,8 @@ def licence_sentences(text: str) -> Column:
     known = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)))
 
     def name(sentence: Column) -> Column:
-        return F.element_at(known, F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")))
+        words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+        return F.element_at(known, F.regexp_replace(words, AROUND, ""))
 
     def names(sentence: Column) -> Column:
         whole = name(sentence)

@@ -13,6 +13,82 @@ furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all
 copies or substantial portions of the Software."""
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+GPL = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version."""
+GPL_2 = """    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version."""
+# One for each rule, in their order.
+NOTICES = (
+    BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+    BSD,
+    MIT,
+    APACHE,
+    APACHE.split("\n")[0],
+    "Licensed under the Apache License, Version 2.0.",
+    "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.",
+    "Released under the MIT License.",
+    "This package is licensed under the terms of the MIT license.",
+    "Distributed under the MIT License. See `LICENSE.txt` for more information.",
+    "This project is licensed under the Apache License 2.0.",
+    "This project is licensed under the Apache-2.0 License.",
+    ISC,
+    ISC.replace("and/or", "and"),
+    GPL,
+    GPL_2.replace("version 2", "version 3"),
+    GPL.replace("version 3", "version 2"),
+    GPL_2,
+    GPL_2.split("either")[0] + "version 2 of the License.",
+    """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License version 2 as
+ * published by the Free Software Foundation.""",
+    GPL.split("either")[0] + "version 3.",
+    "This work is licensed under the GNU General Public License, version 3.",
+    "This project is licensed under the GNU General Public License v3.0.",
+    """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+    "This project is licensed under the Mozilla Public License 2.0.",
+    "This work is licensed under CC BY 4.0.",
+    "This work is licensed under CC BY-SA 4.0.",
+    "This work is licensed under CC BY-NC 4.0.",
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "All rights reserved.",
+)
+
+
+def test_every_rule_matches_its_published_notice(documents):
+    rows = find_licences(documents(list(enumerate(NOTICES)))).collect()
+    got = {r.doc_id: (r.licences, tuple(r.licence_sentences)) for r in rows}
+    assert [got[i] for i in range(len(NOTICES))] == [([licence], names) for licence, names in RULES]
+
 
 def test_every_rule_names_known_sentences_with_a_cue():
     assert {name for _, names in RULES for name in names} <= set(SENTENCES)
