@@ -2,14 +2,14 @@
 
 Patterns find strong parts (assignments of secrets, access identifiers, long
 hexadecimal strings), which are always reported, and weak ones (logins, opaque
-keys, endpoints), which mean little alone.  An interval join within each
-document reports a weak part only when a part that completes it (a secret for
-an identifier or endpoint, and the reverse) starts within the scope.
+keys, endpoints), which mean little alone.  A weak part is reported only when a
+part that completes it (a secret for an identifier or endpoint, and the reverse)
+overlaps it or lies within the scope before or after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -67,20 +67,19 @@ def link_parts(parts: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
         return [i for i, kind in enumerate(KINDS) if test(kind)]
 
     secret = F.col("rank").isin(ranks(lambda k: k[1] == "secret"))
-    parts = parts.withColumn("secret", secret)
     weak = F.col("rank").isin(ranks(lambda k: k[2]))
-    # Both sides meet in a cell of the scope's width; the partner enters the neighbouring cells too.
-    cell = F.floor(F.col("start") / scope)
-    partners = parts.select(
-        F.col("row_id").alias("p_row"), F.col("start").alias("p_start"), F.col("secret").alias("p_secret"),
-        F.explode(F.array(cell - 1, cell, cell + 1)).alias("p_cell"),
-    )
-    linked = parts.where(weak).withColumn("cell", cell).join(
-        partners,
-        F.expr(f"row_id = p_row AND cell = p_cell AND secret <> p_secret AND abs(start - p_start) <= {int(scope)}"),
-        "left_semi",
-    )
-    return parts.where(~weak).drop("secret").union(linked.drop("cell", "secret"))
+    document = Window.partitionBy("row_id")
+
+    def partner(function, column: str, place: Window) -> Column:
+        """Over the complementary parts up to this one in the order of ``place``."""
+        of_secrets, of_others = (function(F.when(test, F.col(column))).over(place) for test in (secret, ~secret))
+        return F.when(secret, of_others).otherwise(of_secrets)
+
+    # Of the parts that start no later, the one that ends last is nearest; of the others, the first.
+    before = F.col("start") - partner(F.max, "end", document.orderBy("start"))
+    after = partner(F.min, "start", document.orderBy(F.desc("start"))) - F.col("end")
+    linked = parts.select("*", before.alias("before"), after.alias("after"))
+    return linked.where(~weak | (F.least("before", "after") <= scope)).select(parts.columns)
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
