@@ -12,56 +12,62 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hitlog.functions.grammar import BRONZE_FIELDS
-from hitlog.functions.values import CLIENT_ERROR, parse_instant, status_category, truncate_seconds
 from hitlog.jobs.core import store_for
 from hitlog.jobs.reports import logged_ctes_sql
 from hitlog.jobs.core import SILVER_OF_LINES_SQL, silver_ctes_sql
-from hitlog.operators.sessions import sessionize
-from hitlog.operators.clean import SILVER_FIELDS
 from hitlog.sources.tables import ACCESS_LINES, COLLECTOR_RECORDS, dataset_path, read_access_lines, read_dataset
-from hitlog.streaming.ingest import ALERT_WINDOW_SECONDS, LineIngest, RecordMerge
+from hitlog.streaming.ingest import (
+    BronzeIngest,
+    DatedSilver,
+    ErrorAlerts,
+    LateLines,
+    LineConsumer,
+    MinuteCounts,
+    RecordMerge,
+    SessionState,
+    SilverMerge,
+)
 
 
-def line_ingest(spark: SparkSession, data_dir: str, kind: str) -> LineIngest:
-    """The lines that one job has taken in from a data folder.  Every job keeps
+def consumer(spark: SparkSession, data_dir: str, job: str, kind: type[LineConsumer]) -> LineConsumer:
+    """The tables that one job keeps of a data folder's lines.  Every job has
     its own, so jobs can run side by side."""
-    return LineIngest(spark, f"{store_for(spark, data_dir).root}/_ingest/{kind}")
+    return kind(spark, f"{store_for(spark, data_dir).root}/_ingest-2/{job}")
 
 
-def run_stream(spark: SparkSession, data_dir: str, job: str) -> LineIngest:
-    """Stream every landed-lines file available now through the ingest and
-    wait for it; progress is checkpointed next to the outputs."""
-    ingest = line_ingest(spark, data_dir, job)
+def run_stream(spark: SparkSession, data_dir: str, job: str, kind: type[LineConsumer]) -> LineConsumer:
+    """Stream every landed-lines file available now into a job's tables and
+    wait for it; progress is checkpointed next to the tables."""
+    tables = consumer(spark, data_dir, job, kind)
     path = dataset_path(data_dir, ACCESS_LINES)
-    checkpoint = ingest.root + "/_stream_checkpoint"
+    checkpoint = tables.root + "/_stream_checkpoint"
     local = path[len("file://"):] if path.startswith("file://") else path
     if "://" not in local and os.path.isfile(local):
         # A single landed file: stream its folder, matching only its name.
-        query = ingest.start_stream(os.path.dirname(path), checkpoint, file_glob=os.path.basename(path))
+        query = tables.start_stream(os.path.dirname(path), checkpoint, file_glob=os.path.basename(path))
     else:
-        query = ingest.start_stream(path, checkpoint)
+        query = tables.start_stream(path, checkpoint)
     query.awaitTermination()
-    return ingest
+    return tables
 
 
-def run_increment(spark: SparkSession, data_dir: str, job: str) -> LineIngest:
+def run_increment(spark: SparkSession, data_dir: str, job: str, kind: type[LineConsumer]) -> LineConsumer:
     """One batch run over the lines landed since the previous run."""
-    ingest = line_ingest(spark, data_dir, job)
-    ingest.run_once(read_access_lines(spark, data_dir))
-    return ingest
+    tables = consumer(spark, data_dir, job, kind)
+    tables.run_once(read_access_lines(spark, data_dir))
+    return tables
 
 
 def incremental_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append newly landed kept lines to bronze; one row per line position."""
-    return run_increment(spark, data_dir, "incremental_bronze_ingest").bronze().select("file_id", "line_no", *BRONZE_FIELDS)
+    return run_increment(spark, data_dir, "incremental_bronze_ingest", BronzeIngest).bronze().drop("landed_at")
 
 
 def refresh_silver_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver partitioned by UTC date, rebuilding only the dates new lines touch."""
-    return run_increment(spark, data_dir, "refresh_silver_dates").refresh_silver()
+    return run_increment(spark, data_dir, "refresh_silver_dates", DatedSilver).read()
 
 
 def merge_collector_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,55 +78,43 @@ def merge_collector_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze from the line stream, once per line position, earliest landing."""
-    return run_stream(spark, data_dir, "stream_bronze_ingest").bronze()
+    """Bronze from the line stream, once per line position, earliest landing;
+    rejected lines go to a quarantine table."""
+    return run_stream(spark, data_dir, "stream_bronze_ingest", BronzeIngest).bronze()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver kept current by merging every micro-batch by key."""
-    return run_stream(spark, data_dir, "stream_silver_upsert").silver().select(*SILVER_FIELDS)
+    return run_stream(spark, data_dir, "stream_silver_upsert", SilverMerge).read()
 
 
 def stream_requests_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-minute request and error counts from the stream."""
-    return run_stream(spark, data_dir, "stream_requests_per_minute").minute_counts()
-
-
-def client_error_windows(bronze: DataFrame, threshold: int = 20) -> DataFrame:
-    """(client, five-minute window) pairs with at least ``threshold`` client
-    errors, with the number of different URLs among them."""
-    ts = parse_instant(F.col("timestamp"))
-    return (
-        bronze.where(ts.isNotNull() & (status_category(F.col("response_code")) == CLIENT_ERROR))
-        .groupBy("client_ip", truncate_seconds(ts, ALERT_WINDOW_SECONDS).alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("client_errors"), F.count_distinct("request_url").alias("distinct_urls"))
-        .where(F.col("client_errors") >= threshold)
-    )
+    return run_stream(spark, data_dir, "stream_requests_per_minute", MinuteCounts).read()
 
 
 def stream_client_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Client-error alerts per client and five-minute window.  Alerts are
-    emitted by the stream as windows fill; the result is their final state."""
-    return client_error_windows(run_stream(spark, data_dir, "stream_client_error_alerts").bronze())
+    """Client-error alerts per client and five-minute window.  The stream
+    appends alerts to a sink as windows fill; the result is the windows' final state."""
+    return run_stream(spark, data_dir, "stream_client_error_alerts", ErrorAlerts).windows()
 
 
 def stream_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client-error alerts as the stream emitted them: client, window,
-    its count when it crossed the threshold and the micro-batch that crossed
-    it.  Each (client, window) appears once, however often the stream
-    restarts."""
-    return run_stream(spark, data_dir, "stream_alert_log").alerts_emitted()
+    """The alert sink itself: client, window, the count when it reached the
+    threshold and the micro-batch that did it.  Each (client, window) appears
+    once, however often the stream restarts."""
+    return run_stream(spark, data_dir, "stream_alert_log", ErrorAlerts).alerts()
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Client sessions over the streamed silver rows."""
-    silver = run_stream(spark, data_dir, "stream_sessions").silver()
-    return sessionize(silver.select("client_ip", F.col("timestamp_normalized").alias("ts")))
+    """Client sessions from state that every micro-batch updates."""
+    return run_stream(spark, data_dir, "stream_sessions", SessionState).read()
 
 
 def stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines arriving more than two hours behind the stream's event time."""
-    return run_stream(spark, data_dir, "stream_late_quarantine").late_lines()
+    """Lines arriving more than two hours behind the stream's event time; all
+    others are merged into silver."""
+    return run_stream(spark, data_dir, "stream_late_quarantine", LateLines).late()
 
 
 # --- the same results in SQL -----------------------------------------------------

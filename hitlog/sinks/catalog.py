@@ -49,13 +49,19 @@ def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """Files and folders that match ``pattern``, oldest name first, and their
+    length in bytes."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    return dict(sorted((status.getPath().toString(), status.getLen()) for status in found))
+
+
 def write_folders(spark: SparkSession, pattern: str) -> dict[str, bool]:
     """Folders that match ``pattern``, oldest name first, and whether a write
     into them was completed."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = sorted(status.getPath().toString() for status in fs.globStatus(path) or ())
-    return {folder: fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")) for folder in found}
+    done = {marker.rpartition("/")[0] for marker in matching_paths(spark, pattern + "/_SUCCESS")}
+    return {folder: folder in done for folder in matching_paths(spark, pattern)}
 
 
 def version_name() -> str:

@@ -10,7 +10,7 @@ MODULES = [
     "hitlog.sources.tables", "hitlog.sinks.catalog", "hitlog.operators.parse", "hitlog.operators.clean",
     "hitlog.operators.sessions", "hitlog.operators.ranks", "hitlog.operators.sketches",
     "hitlog.operators.pagerank", "hitlog.operators.classify", "hitlog.plans.gold", "hitlog.plans.traffic",
-    "hitlog.plans.lines", "hitlog.plans.layers", "hitlog.streaming.ingest", "hitlog.jobs.core",
+    "hitlog.plans.lines", "hitlog.plans.layers", "hitlog.streaming.ingest", "hitlog.sinks.slices", "hitlog.jobs.core",
     "hitlog.jobs.reports", "hitlog.jobs.estimates", "hitlog.jobs.models", "hitlog.jobs.streams",
     "hitlog.__main__",
 ]

@@ -1,19 +1,47 @@
-"""Incremental and streaming ingest: many slices and restarts give the same
-result as one pass, and replays change nothing."""
+"""Incremental and streaming intake: many slices and restarts give the same
+result as one pass, repeats change nothing, and a slice touches only its own parts."""
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from hitlog.operators.parse import logged_requests
+from hitlog.operators.sessions import sessionize
 from hitlog.plans.layers import silver_from_lines
 from hitlog.sources.tables import read_access_lines
-from hitlog.streaming.ingest import LineIngest
+from hitlog.streaming.ingest import LINE_SCHEMA, BronzeIngest, DatedSilver, ErrorAlerts, LateLines, MinuteCounts, SessionState, SilverMerge
+
+#: Each kind of tables with the results it offers.
+VIEWS = {
+    BronzeIngest: ("bronze", "quarantine"),
+    MinuteCounts: ("read",),
+    ErrorAlerts: ("windows",),
+    LateLines: ("late",),
+    SilverMerge: ("read",),
+    SessionState: ("read",),
+    DatedSilver: ("read",),
+}
 
 
 def _rows(df):
-    return sorted(map(tuple, df.collect()), key=repr)
+    return sorted(map(tuple, df.select(sorted(df.columns)).collect()), key=repr)
+
+
+def _results(tables):
+    return [_rows(getattr(tables, view)()) for view in VIEWS[type(tables)]]
+
+
+def _open(kind, spark, root):
+    """Tables below a folder; the small data has no window with 20 errors."""
+    return kind(spark, root, threshold=2) if kind is ErrorAlerts else kind(spark, root)
+
+
+def _made(spark, rows):
+    """Made-up lines of (file, line, text, day of May on which it landed)."""
+    df = spark.createDataFrame(rows, "file_id long, line_no long, value string, day int")
+    return df.select("file_id", "line_no", "value", F.make_timestamp(F.lit(2026), F.lit(5), "day", F.lit(0), F.lit(0), F.lit(0)).alias("landed_at"))
 
 
 @pytest.fixture(scope="module")
@@ -32,97 +60,119 @@ def cuts(lines):
 
 @pytest.fixture(scope="module")
 def one_pass(spark, lines):
-    root = os.path.join(__import__("tempfile").mkdtemp(prefix="run-", dir="/tmp"), "once")
-    ingest = LineIngest(spark, root)
-    assert ingest.run_once(lines)
-    return ingest
+    """The results of each kind of tables after a single run over all lines."""
+    found = {}
 
+    def results(kind):
+        if kind not in found:
+            tables = _open(kind, spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+            assert tables.run_once(lines)
+            found[kind] = _results(tables)
+        return found[kind]
 
-def test_one_pass_equals_batch_definitions(spark, lines, one_pass):
-    assert _rows(one_pass.bronze().select("file_id", "line_no", "landed_at", "client_ip", "timestamp",
-                                          "request_method", "request_url", "http_version", "response_code",
-                                          "response_size")) == _rows(logged_requests(lines))
-    assert _rows(one_pass.silver().drop("event_date")) == _rows(silver_from_lines(lines))
+    return results
 
 
-def test_stream_with_restart_equals_one_pass(spark, lines, cuts, one_pass, scratch):
+def test_one_pass_equals_batch_definitions(lines, one_pass):
+    silver = silver_from_lines(lines)
+    assert one_pass(BronzeIngest)[0] == _rows(logged_requests(lines))
+    assert one_pass(SilverMerge)[0] == _rows(silver)
+    assert one_pass(SessionState)[0] == _rows(sessionize(silver.withColumnRenamed("timestamp_normalized", "ts")))
+
+
+@pytest.mark.parametrize("kind", VIEWS, ids=lambda k: k.__name__)
+def test_stream_with_restart_equals_one_pass(spark, lines, cuts, one_pass, scratch, kind):
     landing, checkpoint = os.path.join(scratch, "landing"), os.path.join(scratch, "checkpoint")
-    ingest = LineIngest(spark, os.path.join(scratch, "out"))
+    tables = _open(kind, spark, os.path.join(scratch, "out"))
     first, second = cuts
     chunks = [lines.where(F.col("landed_at") <= first),
               lines.where((F.col("landed_at") > first) & (F.col("landed_at") <= second)),
               lines.where(F.col("landed_at") > second)]
     chunks[0].coalesce(1).write.mode("append").parquet(landing)
-    ingest.start_stream(landing, checkpoint).awaitTermination()
-    assert ingest.bronze().count() > 0
+    tables.start_stream(landing, checkpoint).awaitTermination()
+    assert any(map(len, _results(tables)))
     for chunk in chunks[1:]:
         chunk.coalesce(1).write.mode("append").parquet(landing)
-    ingest.start_stream(landing, checkpoint).awaitTermination()
-    for view in ("bronze", "quarantine", "silver", "minute_counts", "late_lines"):
-        assert _rows(getattr(ingest, view)()) == _rows(getattr(one_pass, view)()), view
+    tables.start_stream(landing, checkpoint, files_per_batch=1).awaitTermination()
+    assert _results(tables) == one_pass(kind)
 
     # A micro-batch replayed after a restart is recognised and changes nothing.
-    before = ingest.bronze().count()
-    assert not ingest.process(chunks[0], 0)
-    assert ingest.bronze().count() == before
+    assert not tables.process(chunks[0], 0)
+    assert _results(tables) == one_pass(kind)
 
 
-def test_growing_runs_equal_one_pass(spark, lines, cuts, one_pass, scratch):
-    ingest = LineIngest(spark, os.path.join(scratch, "runs"))
-    first, second = cuts
-    assert ingest.run_once(lines.where(F.col("landed_at") <= first))
-    # An attempt stopped before its commit leaves files that are never read.
-    spark.createDataFrame([(1, 1, "made-up partial row", None)], "file_id bigint, line_no bigint, value string, landed_at timestamp") \
-        .write.parquet(os.path.join(ingest.root, "lines", "number=1", "attempt=stopped", "_temporary"))
-    ingest.run_once(lines.where(F.col("landed_at") <= second))
-    ingest.run_once(lines)
-    assert not ingest.run_once(lines)
-    for view in ("bronze", "quarantine", "silver", "minute_counts", "late_lines"):
-        assert _rows(getattr(ingest, view)()) == _rows(getattr(one_pass, view)()), view
-
-
-def test_alerts_fire_once_per_window(spark, scratch):
-    # Made-up lines: one client errs 25 times in one five-minute window,
-    # delivered in two slices that straddle the threshold of 20.
-    line = '198.51.100.7 - - [04/May/2026:10:0{m}:{s:02d} +0000] "GET /x{s} HTTP/1.1" 404 10'
-    rows = [(1, i + 1, line.format(m=i // 60, s=i % 60), None) for i in range(25)]
-    df = spark.createDataFrame(rows, "file_id bigint, line_no bigint, value string, landed_at timestamp")
-    df = df.withColumn("landed_at", F.to_timestamp(F.lit("2026-05-05 00:00:00")))
-    ingest = LineIngest(spark, os.path.join(scratch, "alerts"))
-    ingest.process(df.where("line_no <= 15"), 0)
-    assert ingest.alerts_emitted().count() == 0
-    ingest.process(df.where("line_no > 15"), 1)
-    alerts = ingest.alerts_emitted().collect()
-    assert len(alerts) == 1 and alerts[0]["client_errors"] == 25 and alerts[0]["batch_id"] == 1
-
-
-def test_lines_landing_at_old_times_are_not_lost(spark, lines, one_pass, scratch):
+@pytest.mark.parametrize("kind", VIEWS, ids=lambda k: k.__name__)
+def test_lines_landing_at_old_times_are_not_lost(spark, lines, one_pass, scratch, kind):
     """Half of each landing is there at first; the rest follows with equal and
     earlier landing times, and later copies of some lines come first."""
-    ingest = LineIngest(spark, os.path.join(scratch, "halves"))
-    early = F.pmod(F.xxhash64("file_id", "line_no", "landed_at"), F.lit(2)) == 0
-    assert ingest.run_once(lines.where(early))
-    ingest.refresh_silver()
-    assert ingest.run_once(lines)
-    for view in ("bronze", "quarantine", "silver", "minute_counts", "late_lines"):
-        assert _rows(getattr(ingest, view)()) == _rows(getattr(one_pass, view)()), view
-    assert _rows(ingest.refresh_silver()) == _rows(one_pass.silver())
-
-
-def test_refresh_rewrites_only_touched_dates(spark, scratch):
+    tables = _open(kind, spark, scratch)
+    assert tables.run_once(lines.where(F.pmod(F.xxhash64("file_id", "line_no", "landed_at"), F.lit(2)) == 0))
+    # An attempt stopped before its commit leaves files that are never read.
+    for name in tables.progress:
+        spark.range(3).write.parquet(os.path.join(scratch, name, "number=1", "attempt=stopped", "_temporary"))
+    assert tables.run_once(lines)
+    assert _results(tables) == one_pass(kind)
+    assert not tables.run_once(lines)
+
+
+@pytest.mark.parametrize("kind", VIEWS, ids=lambda k: k.__name__)
+def test_a_line_delivered_again_with_other_content(spark, scratch, kind):
+    """A line lands cut short and later whole; another one's first copy, with
+    another status and time, comes last."""
+    line = '198.51.100.7 - - [{:02d}/May/2026:{:02d}:00:{:02d} +0000] "GET /x{} HTTP/1.1" {} 10'
+    whole = [(1, i, line.format(6, 10, i, i, 404), 7) for i in range(30)]
+    early = (1, 3, line.format(5, 9, 3, 3, 200), 6)
+    slices = [[(1, 1, whole[1][2][:40], 6), *whole[2:]], whole, [early]]
+    apart, together = _open(kind, spark, scratch + "/apart"), _open(kind, spark, scratch + "/together")
+    for rows in slices:
+        apart.run_once(_made(spark, rows))
+    together.run_once(_made(spark, sum(slices, [])))
+    assert _results(apart) == _results(together) and any(map(len, _results(apart) + [[1]] * (kind is LateLines)))
+    if kind is BronzeIngest:
+        assert apart.bronze().count() == 30 and apart.bronze().where("line_no = 1").count() == 1
+
+
+def test_alerts_are_in_the_sink_after_their_slice_and_only_once(spark, scratch):
+    # Made-up lines: one client errs 30 times in one window, in three slices.
+    line = '198.51.100.7 - - [04/May/2026:10:00:{:02d} +0000] "GET /x HTTP/1.1" 404 10'
+    slices = [_made(spark, [(1, i, line.format(i), 5) for i in range(a, a + 10)]) for a in (0, 10, 20)]
+    for n, rows in enumerate(slices):
+        ErrorAlerts(spark, scratch).process(rows, n)
+        ErrorAlerts(spark, scratch).process(rows, n)
+        assert [(r.client_errors, r.batch_id) for r in ErrorAlerts(spark, scratch).alerts().collect()] == [(20, 1)][: n]
+    assert [(r.client_errors, r.distinct_urls) for r in ErrorAlerts(spark, scratch).windows().collect()] == [(30, 1)]
+
+
+def test_tables_left_behind_by_a_stopped_slice_catch_up(spark, lines, one_pass, scratch):
+    for kind in (MinuteCounts, ErrorAlerts, LateLines):
+        root = os.path.join(scratch, kind.__name__)
+        BronzeIngest(spark, root).process(lines, 0)
+        _open(kind, spark, root).process(lines, 0)
+        assert _results(_open(kind, spark, root)) == one_pass(kind)
+
+
+def test_late_lines_are_quarantined_and_all_others_reach_silver(spark, scratch):
+    line = '198.51.100.7 - - [{:02d}/May/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 10'
+    tables = LateLines(spark, scratch)
+    tables.process(_made(spark, [(1, 1, line.format(6), 7), (1, 2, line.format(5), 7)]), 0)
+    tables.process(_made(spark, [(2, 1, line.format(4), 8), (2, 2, line.format(7), 8)]), 1)
+    assert [(r.file_id, r.line_no, r.lag_seconds) for r in tables.late().collect()] == [(2, 1, 46 * 3600)]
+    assert sorted(r.timestamp[:2] for r in tables.silver.read().collect()) == ["05", "06", "07"]
+
+
+@pytest.mark.parametrize("kind", [DatedSilver, SilverMerge, SessionState], ids=lambda k: k.__name__)
+def test_a_slice_replaces_only_touched_dates(spark, scratch, kind):
     # Made-up lines on three days; the second run adds to one of them.
     line = '198.51.100.7 - - [{d:02d}/May/2026:10:00:{s:02d} +0000] "GET / HTTP/1.1" 200 10'
-    rows = [(1, i, line.format(d=1 + i % 3, s=i), None) for i in range(9)] + [(1, 50, line.format(d=2, s=50), None)]
-    rows.append((1, 51, line.format(d=2, s=51).replace("2026", "+12026"), None))
-    df = spark.createDataFrame(rows, "file_id bigint, line_no bigint, value string, landed_at timestamp")
-    df = df.withColumn("landed_at", F.to_timestamp(F.lit("2026-05-05 00:00:00")))
-    ingest = LineIngest(spark, os.path.join(scratch, "dates"))
-    ingest.run_once(df.where("line_no < 50"))
-    assert ingest.refresh_silver().count() == 9
-    ingest.run_once(df)
-    assert ingest.refresh_silver().count() == 11
-    second = ingest._complete("silver")[1]
-    assert sorted(n for n in os.listdir(second.removeprefix("file:")) if "=" in n) == ["event_date=2026-05-02", "event_date=__HIVE_DEFAULT_PARTITION__"]
+    rows = [(1, i, line.format(d=1 + i % 3, s=i), 5) for i in range(9)] + [(1, 50, line.format(d=2, s=50), 5)]
+    rows.append((1, 51, line.format(d=2, s=51).replace("2026", "+12026"), 5))
+    tables = kind(spark, scratch)
+    parts = lambda: {part.partition(".")[0]: folder for part, folder in (tables.visits if kind is SessionState else tables.table).parts().items()}
+    tables.run_once(_made(spark, rows[:9]))
+    before = parts()
+    tables.run_once(_made(spark, rows))
+    changed = {part for part, folder in parts().items() if before.get(part) != folder}
+    assert changed == {"2026-05-02"} | ({"undated"} if kind is not SessionState else set())
 
 
 def test_alert_log_matches_final_alerts(spark, mid_dir):
