@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from hitlog.functions.pseudonyms import pseudonym
 from hitlog.functions.urls import url_path
 from hitlog.jobs.core import COUNTED_SIZE_SQL, LINE_PATTERN_RE2, SILVER_OF_LINES_SQL, silver_of, store_for
-from hitlog.jobs.reports import SESSIONS_SQL
+from hitlog.jobs.reports import SESSIONS_SQL, logged_ctes_sql
 from hitlog.operators.clean import SILVER_FIELDS
-from hitlog.operators.parse import reject_malformed
+from hitlog.operators.overlap import overlap_groups
+from hitlog.operators.parse import logged_requests, reject_malformed
 from hitlog.operators.sessions import session_funnel as _session_funnel
 from hitlog.plans.model import star_tables, traffic_totals
 from hitlog.plans.recovery import recover_requests
@@ -26,6 +27,8 @@ from hitlog.sources.tables import read_access_lines
 
 PSEUDONYM_KEY = "spark.hitlog.pseudonymKey"
 FUNNEL_STEPS = ("/products/", "/cart", "/checkout")
+LEAST_PROBED_URLS = 3
+LEAST_PROBE_OVERLAP = 0.5
 
 
 def build_dimensional_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,15 @@ def build_dimensional_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_totals({name: store.read(f"model.{name}") for name in tables})
 
 
+def coordinated_scanner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of clients that were answered 404 for much the same URLs (without
+    query strings): the trace of one scanner that works from many addresses."""
+    missing = logged_requests(read_access_lines(spark, data_dir)).where("response_code = '404'")
+    probes = missing.select(F.col("client_ip").alias("owner"), F.substring_index("request_url", "?", 1).alias("item"))
+    groups = overlap_groups(probes, LEAST_PROBED_URLS, LEAST_PROBE_OVERLAP)
+    return groups.toDF("client_ip", "group_id", "group_clients", "probed_urls")
+
+
 def pseudonymize_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with pseudonyms for clients and without query strings, written anew
     to ``shared.access_logs``.
@@ -125,3 +137,18 @@ SESSION_FUNNEL_SQL = SESSIONS_SQL.rstrip() + """, visits AS (
 )
 SELECT event_date, step_no, step, count(client_ip) AS sessions, count(DISTINCT client_ip) AS clients
 FROM steps LEFT JOIN reached USING (event_date, step_no) GROUP BY ALL"""
+
+COORDINATED_SCANNER_GROUPS_SQL = logged_ctes_sql().replace("WITH", "WITH RECURSIVE", 1) + """, probes AS (
+  SELECT DISTINCT client_ip, split_part(request_url, '?', 1) AS url FROM logged WHERE response_code = '404'
+), clients AS (
+  SELECT client_ip, count(*) AS n FROM probes GROUP BY 1 HAVING count(*) >= 3
+), links AS (
+  SELECT a.client_ip AS a, b.client_ip AS b FROM probes p JOIN probes q USING (url)
+  JOIN clients a ON a.client_ip = p.client_ip JOIN clients b ON b.client_ip = q.client_ip
+  WHERE a.client_ip <> b.client_ip GROUP BY a.client_ip, b.client_ip, a.n, b.n HAVING count(*) >= 0.5 * (a.n + b.n - count(*))
+), reached AS (
+  SELECT a, b FROM links UNION SELECT reached.a, links.b FROM reached JOIN links ON reached.b = links.a
+), groups AS (
+  SELECT a AS client_ip, least(a, min(b)) AS group_id FROM reached GROUP BY a
+)
+SELECT client_ip, group_id, count(*) OVER (PARTITION BY group_id) AS group_clients, n AS probed_urls FROM groups JOIN clients USING (client_ip)"""

@@ -62,20 +62,22 @@ class PartTable(SliceStore):
         latest = [lists[max(lists)]] if lists else []
         return {row.part: row.folder for row in self._read("parts", latest, "part string, folder string").collect()}
 
-    def read(self, only: Collection[str] | None = None) -> DataFrame:
-        """All rows, or just those of some parts; others are not opened."""
+    def read(self, only: Collection[str] | None = None, named: bool = False) -> DataFrame:
+        """All rows, or just those of some parts; others are not opened.  If
+        ``named``, each comes with its ``part``."""
         folders = [f for part, f in self.parts().items() if only is None or part in only]
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return self.spark.createDataFrame([], self.schema + (", part string" if named else ""))
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return rows.withColumn("part", F.regexp_extract("_metadata.file_path", "/part=([^/]*)/", 1)) if named else rows
 
-    def replace(self, rows: DataFrame | None, number: int, drop: Collection[str] = ()) -> None:
+    def replace(self, rows: DataFrame | None, number: int, drop: Collection[str] = (), arranged: bool = False) -> None:
         """Put ``rows`` in place of all parts named in their ``part`` column,
-        and leave out the parts to ``drop``."""
+        and leave out the parts to ``drop``.  Each task writes a file for each part
+        it holds; unless rows are ``arranged`` for that, they are shuffled."""
         parts = {part: folder for part, folder in self.parts().items() if part not in drop}
         if rows is not None:
-            # Spark gives each part a few files of a fair size.
-            rows = rows.hint("rebalance", F.col("part"))
+            rows = rows if arranged else rows.hint("rebalance", F.col("part"))
             written = matching_paths(self.spark, self._write(rows, "rows", number, "part") + "/part=*")
             parts |= {folder.rpartition("=")[2]: folder for folder in written}
         listed = self.spark.createDataFrame(list(parts.items()), "part string, folder string")

@@ -52,8 +52,3 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     from, taken from the scan's file metadata).
     """
     return spark.read.option("recursiveFileLookup", "true").text(path).select("value", F.col("_metadata.file_path").alias("path"))
-
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Full scan of a catalog table in any layer (``[catalog.]db.table``)."""
-    return spark.table(name)
