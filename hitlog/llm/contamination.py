@@ -114,11 +114,11 @@ class PhraseBlock:
                 owners += [item] * len(windows[-1])
         self.windows, self.owners = np.concatenate(windows), np.array(owners, np.int32)
 
-    def find(self, segment: dict, tolerance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Window, starting position and exactness of every match.  In a match
-        each term lies within ``tolerance`` words of its place."""
+    def find(self, segment: dict, tolerance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Window, starting position, exactness and position of the rarest term
+        of every match.  In a match each term lies within ``tolerance`` words of its place."""
         counts, positions = np.frombuffer(segment["counts"], np.int32), np.frombuffer(segment["positions"], np.int32)
-        none = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+        none = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool), np.empty(0, np.int64)
         if not len(positions) or not len(self.windows):
             return none
         # Number of each benchmark term in this segment: -1 if absent, -2 for padding.
@@ -147,7 +147,8 @@ class PhraseBlock:
             window = np.repeat(part, n)
             nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             offset = rarest_first[window, 0]
-            start = positions[first_posting[windows[window, offset]] + nth] - offset
+            rarest = positions[first_posting[windows[window, offset]] + nth]
+            start = rarest - offset
             exact = np.ones(len(start), bool)
             for k in range(1, windows.shape[1]):
                 offset = rarest_first[window, k]
@@ -155,26 +156,27 @@ class PhraseBlock:
                 target = term * span + start + offset
                 at = np.minimum(np.searchsorted(postings, target - tolerance), len(postings) - 1)
                 near = (np.abs(postings[at] - target) <= tolerance) | (term < 0)
-                window, start, exact, target, at, term = (x[near] for x in (window, start, exact, target, at, term))
+                window, start, exact, rarest, target, at, term = (x[near] for x in (window, start, exact, rarest, target, at, term))
                 if tolerance:
                     at = np.minimum(np.searchsorted(postings, target), len(postings) - 1)
                 exact &= (postings[at] == target) | (term < 0)
-            found.append((present[window], start, exact))
+            found.append((present[window], start, exact, rarest))
         return tuple(np.concatenate(x) for x in zip(*found))
 
     def matches(self, segment: dict, tolerance: int) -> list[dict]:
         """One row per document of the segment: covered word ranges, items
         that occur, and items that occur at least nearly."""
-        window, start, exact = self.find(segment, tolerance)
+        window, start, exact, rarest = self.find(segment, tolerance)
         first = np.array(segment["doc_starts"])
         rows = [
             {"segment": segment["segment"], "nth": i, "doc_id": d, "n_words": n, "starts": [], "ends": [], "items": [], "near": []}
             for i, (d, n) in enumerate(zip(segment["doc_ids"], segment["doc_words"]))
         ]
-        document = np.searchsorted(first, start, side="right") - 1
+        # A near match may seem to start before the document it lies in.
+        document = np.searchsorted(first, rarest, side="right") - 1
         for names, of in (("items", exact), ("near", ~exact)):
             for i, item in np.unique(np.stack([document[of], self.owners[window[of]]]), axis=1).T.tolist():
-                rows[max(i, 0)][names].append(self.names[item])
+                rows[i][names].append(self.names[item])
         start, window, document = start[exact], window[exact], document[exact]
         length = (self.windows[window] >= 0).sum(axis=1)
         if len(start):
@@ -209,12 +211,12 @@ def search_phrases(index: DataFrame, items: DataFrame, window_words: int = WINDO
     ])
 
     def search(block_of_items: list[tuple[str | None, bytes]]) -> DataFrame:
-        block = index.sparkSession.sparkContext.broadcast(PhraseBlock(block_of_items, window_words))
+        block = PhraseBlock(block_of_items, window_words)
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(batch.num_rows):
-                    rows = block.value.matches(batch.slice(i, 1).to_pylist()[0], tolerance)
+                    rows = block.matches(batch.slice(i, 1).to_pylist()[0], tolerance)
                     yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
         schema = "segment long, nth int, doc_id long, n_words long, starts array<int>, ends array<int>, items array<string>, near array<string>"

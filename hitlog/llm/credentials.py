@@ -25,7 +25,7 @@ KINDS = (
     ("hex", "secret", False, r"[0-9a-f]{24,}", 24, None),
     ("login", "identifier", True, r"""(?i:user_?name|user|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]+""", 0, None),
     ("key", "secret", True, r"(?<![A-Za-z0-9+/])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}={0,2}", 32, None),
-    ("endpoint", "endpoint", True, r"""[A-Za-z]+://[^\x00-\x20"'<>]+""", 0, "://"),
+    ("endpoint", "endpoint", True, r"""(?<![A-Za-z])[A-Za-z]+://[^\x00-\x20"'<>]+""", 0, "://"),
 )
 BASE_KINDS = tuple(k[0] for k in KINDS if not k[2])
 
@@ -61,7 +61,8 @@ def candidate_parts(documents: DataFrame) -> DataFrame:
 
 
 def link_parts(parts: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
-    """The strong parts, and the weak ones that a complementary part completes."""
+    """The strong parts, and the weak ones that a complementary part completes.
+    Each comes with its nearest ``partner`` in scope (``start``, ``rank``, ``end``), if any."""
 
     def ranks(test) -> list[int]:
         return [i for i, kind in enumerate(KINDS) if test(kind)]
@@ -70,27 +71,34 @@ def link_parts(parts: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
     weak = F.col("rank").isin(ranks(lambda k: k[2]))
     document = Window.partitionBy("row_id")
 
-    def partner(function, column: str, place: Window) -> Column:
+    def partner(function, columns: tuple[str, ...], place: Window) -> Column:
         """Over the complementary parts up to this one in the order of ``place``."""
-        of_secrets, of_others = (function(F.when(test, F.col(column))).over(place) for test in (secret, ~secret))
+        of_secrets, of_others = (function(F.when(test, F.struct(*columns))).over(place) for test in (secret, ~secret))
         return F.when(secret, of_others).otherwise(of_secrets)
 
     # Of the parts that start no later, the one that ends last is nearest; of the others, the first.
-    before = F.col("start") - partner(F.max, "end", document.orderBy("start"))
-    after = partner(F.min, "start", document.orderBy(F.desc("start"))) - F.col("end")
+    before = partner(F.max, ("end", "start", "rank"), document.orderBy("start"))
+    after = partner(F.min, ("start", "end", "rank"), document.orderBy(F.desc("start")))
     linked = parts.select("*", before.alias("before"), after.alias("after"))
-    return linked.where(~weak | (F.least("before", "after") <= scope)).select(parts.columns)
+    gaps = [F.struct((gap).alias("gap"), *(F.col(f"{side}.{c}").alias(c) for c in ("start", "rank", "end")))
+            for side, gap in (("before", F.col("start") - F.col("before.end")), ("after", F.col("after.start") - F.col("end")))]
+    near = F.array_min(F.filter(F.array(*gaps), lambda p: p.gap <= scope))
+    linked = linked.withColumn("partner", F.when(near.isNotNull(), F.struct(*(near.getField(c).alias(c) for c in ("start", "rank", "end")))))
+    return linked.where(~weak | F.col("partner").isNotNull()).select(*parts.columns, "partner")
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
-    """Reported parts of each document that has any: ``row_id`` and ``parts``,
-    an array of (``start``, ``rank``, ``end``) in that order.
+    """Reported parts of each document that has any: ``row_id``, ``parts``,
+    an array of (``start``, ``rank``, ``end``) in that order, and ``partners``, the part
+    that completes each of them or null.
 
     ``documents`` needs ``row_id`` and ``text``; null and empty texts have no
     parts.
     """
     parts = stored(candidate_parts(documents), "secret-parts")
-    return link_parts(parts).groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end"))).alias("parts"))
+    found = link_parts(parts).groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "partner"))).alias("found"))
+    part = lambda p: F.struct(p.start.alias("start"), p.rank.alias("rank"), p.end.alias("end"))
+    return found.select("row_id", F.transform("found", part).alias("parts"), F.col("found.partner").alias("partners"))
 
 
 def redact_secrets(documents: DataFrame, placeholder: str = "[secret]") -> DataFrame:
@@ -112,11 +120,15 @@ def redact_secrets(documents: DataFrame, placeholder: str = "[secret]") -> DataF
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of secrets in every document.  Places read
-    ``kind:start:end``; ``base_sha256`` digests those of the strong kinds."""
+    ``kind:start:end``; ``base_sha256`` digests those of the strong kinds and
+    ``links`` joins those that complete each other with ``+``."""
     documents = numbered(read_documents(spark, data_dir))
     found = find_secrets(documents.select("row_id", "row.text"))
     names = ", ".join(f"'{k[0]}'" for k in KINDS)
-    listed = "array_join(transform({}, p -> concat(element_at(array(" + names + "), p.rank + 1), ':', p.start, ':', p.end)), ',')"
+    place = "concat(element_at(array(" + names + "), {0}.rank + 1), ':', {0}.start, ':', {0}.end)"
+    listed = "array_join(transform({}, p -> " + place.format("p") + "), ',')"
+    # Null where a part has no partner, which joining leaves out.
+    links = f"array_join(transform(arrays_zip(parts, partners), l -> concat({place.format('l.parts')}, '+', {place.format('l.partners')})), ',')"
     parts = documents.select("row_id", "row.doc_id").join(found, "row_id", "left")
     parts = parts.withColumn("parts", F.coalesce("parts", F.expr("CAST(array() AS array<struct<start: bigint, rank: int, end: bigint>>)")))
     base = f"filter(parts, p -> p.rank < {len(BASE_KINDS)})"
@@ -125,4 +137,5 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.expr(f"CAST(size(filter(parts, p -> p.rank = {i})) AS BIGINT)").alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)),
         F.sha2(F.expr(listed.format(base)).cast("binary"), 256).alias("base_sha256"),
         F.expr(listed.format("parts")).alias("spans"),
+        F.coalesce(F.expr(links), F.lit("")).alias("links"),
     )

@@ -7,6 +7,8 @@ matches claims its sentences.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,21 @@ SENTENCES = {
     "cc-by": "licensed under a creative commons attribution 4 0 international license",
     "cc-by-sa": "licensed under a creative commons attribution sharealike 4 0 international license",
     "cc-by-nc": "licensed under a creative commons attribution noncommercial 4 0 international license",
+    "lgpl-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+    "lgpl21-later": "either version 2 1 of the license or at your option any later version",
+    "lgpl-free": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "agpl-free": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "cc0-short": "licensed under cc0 1 0",
+    "cc0-dedicated": "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+    # How the full texts begin.
+    "apache-text": "apache license version 2 0 january 2004 http",
+    "gpl2-text": "gnu general public license version 2 june 1991",
+    "gpl3-text": "gnu general public license version 3 29 june 2007",
+    "lgpl21-text": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl3-text": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3-text": "gnu affero general public license version 3 19 november 2007",
+    "mpl-text": "mozilla public license version 2 0",
+    "cc0-text": "cc0 1 0 universal",
     "reserved": "all rights reserved",
 }
 
@@ -88,20 +105,41 @@ RULES = (
     ("CC-BY-4.0", ("cc-by",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
+    ("LGPL-3.0-or-later", ("lgpl-free",)),
+    ("LGPL-2.1-or-later", ("lgpl-terms", "lgpl21-later")),
+    ("AGPL-3.0-or-later", ("agpl-free",)),
+    ("CC0-1.0", ("cc0-short",)),
+    ("CC0-1.0", ("cc0-dedicated",)),
+    ("Apache-2.0", ("apache-text",)),
+    ("GPL-2.0-only", ("gpl2-text",)),
+    ("GPL-3.0-only", ("gpl3-text",)),
+    ("LGPL-2.1-only", ("lgpl21-text",)),
+    ("LGPL-3.0-only", ("lgpl3-text",)),
+    ("AGPL-3.0-only", ("agpl3-text",)),
+    ("MPL-2.0", ("mpl-text",)),
+    ("CC0-1.0", ("cc0-text",)),
     ("all rights reserved", ("reserved",)),
 )
 
+# A line "SPDX-License-Identifier: MIT" names a licence by its identifier.
+SPDX = sorted({licence for licence, _ in RULES} - {"all rights reserved"})
+SENTENCES |= {f"spdx-{name}": "spdx license identifier " + re.sub("[^a-z0-9]+", " ", name.lower()) for name in SPDX}
+RULES += tuple((name, (f"spdx-{name}",)) for name in SPDX)
+
 #: Every known sentence holds one of these words; texts without any are skipped.
-CUES = r"(?i)licen[sc]ed?|copyright|redistribut|permission|all\W+rights"
+CUES = r"(?i)licen[sc]ed?|copyright|redistribut|permission|all\W+rights|cc0"
+#: The clause of the BSD licence that protects the holder's name, which may hold stops.
+HOLDER = r"(?is)neither[^a-z]+the[^a-z]+names?[^a-z]+of\W.{1,200}?\Wnor[^a-z]+the[^a-z]+names?[^a-z]+of[^a-z]+(?:its|any)[^a-z]+contributors"
+ANY_HOLDER = "Neither the name of the copyright holder nor the names of its contributors"
 #: What a notice calls the work, and where it says that the full text is.
 AROUND = (
     r"^th(?:is|e) (?:project|work|software|program|library|package|repository|source code|code|file|document|module) is (?=(?:licensed|released|distributed) under )"
     r"| see (?:the )?(?:license|copying)(?: (?:license|copying|md|txt|file))* for (?:more )?(?:details|information)$"
 )
-#: Sentences end at a stop followed by white space (but not in "v. 2.0"), at a colon or semicolon, at an
-#: empty line and at a copyright line.  Other line breaks are white space, as
+#: Sentences end at a stop followed by white space (but not in "v. 2.0"), at a colon (but
+#: not in an SPDX line) or semicolon, at an empty line and at a copyright line.  Other line breaks are white space, as
 #: licences are wrapped.
-SENTENCE_END = r"(?<!\b[vV])[.!?][\s\"']+|[:;]|\n\s*\n|[.!?]$|(?im:^\s*copyright (?:\(c\)|©|[0-9])[^\n]*\n)"
+SENTENCE_END = r"(?<!\b[vV])[.!?][\s\"']+|(?<!License-Identifier):|;|\n\s*\n|[.!?]$|(?im:^\s*copyright (?:\(c\)|©|[0-9])[^\n]*\n)"
 
 
 def licence_sentences(text: str) -> Column:
@@ -121,7 +159,8 @@ def licence_sentences(text: str) -> Column:
         lines = F.transform(F.split(sentence, "\n"), name)
         return F.when(whole.isNotNull(), F.array(whole)).otherwise(lines)
 
-    found = F.array_compact(F.flatten(F.transform(F.split(F.col(text), SENTENCE_END), names)))
+    sentences = F.split(F.regexp_replace(text, HOLDER, ANY_HOLDER), SENTENCE_END)
+    found = F.array_compact(F.flatten(F.transform(sentences, names)))
     return F.when(F.col(text).rlike(CUES), found).otherwise(F.array().cast("array<string>"))
 
 

@@ -81,7 +81,6 @@ EDGE_MARKS = b".,;:!?()[]\"'"
 SHAPES = ("edge", "none", "x", "X", "Xx", "0", "0-0", "X0", "other")
 #: Shape and form beyond the edge of a sentence.
 EDGE = (SHAPES.index("edge"), len(SHAPES))
-MAX_SENTENCE = 64
 ABBREVIATIONS = {b"dr.", b"mr.", b"mrs.", b"ms.", b"prof.", b"no.", b"st."}
 #: Different words whose kind a worker remembers.
 REMEMBERED_WORDS = 1 << 19
@@ -219,32 +218,37 @@ class ChainField:
         self.by_kind = self.weights[:, shape] + self.weights[:, form + len(SHAPES)]
 
     def decode(self, words: list[bytes]) -> np.ndarray:
-        """The likeliest labels.  Sentences end at stops; longer ones are cut
-        every ``MAX_SENTENCE`` words.  Sentences of similar length run together."""
+        """The likeliest labels; sentences of any length end at stops.
+
+        A word where no label can gain on "other", whatever its neighbours'
+        labels, is "other" on the likeliest path.  So only the runs between such words
+        are searched; runs of similar length go together.
+        """
         if not words:
             return np.empty(0, np.int64)
         if len(self.kinds) > REMEMBERED_WORDS:
             self.kinds.clear()
         kinds = np.fromiter(map(self.kinds.__getitem__, words), np.int64, len(words))
         stops, kinds = kinds & 1, kinds >> 1
-        starts = np.append(0, np.flatnonzero(stops[:-1]) + 1)
-        sizes = np.diff(starts, append=len(words))
-        pieces = -(-sizes // MAX_SENTENCE)
-        starts = np.repeat(starts, pieces) + MAX_SENTENCE * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-        sizes = np.diff(starts, append=len(words))
-        own, before, after = self.neighbours(kinds, starts, starts + sizes - 1, SHAPES.index("edge") * (len(self.forms) + 1))
+        last = np.append(stops[:-1] > 0, True)
+        first = np.append(True, last[:-1])
+        own, before, after = self.neighbours(kinds, first, last, SHAPES.index("edge") * (len(self.forms) + 1))
         scores = self.by_kind[0][own] + self.by_kind[1][before] + self.by_kind[2][after]
-        # Where no label gains on "other", even with the best moves into and out
-        # of it, the likeliest path is known.
-        gain = scores[:, 1:].max(axis=1) - scores[:, 0] + 2 * max(0.0, float((self.moves - self.moves[0, 0]).max()))
-        open_ = np.maximum.reduceat(gain, starts) > 0
+        pull = (self.moves - self.moves[:, :1]).max(axis=0) + (self.moves - self.moves[:1]).max(axis=1)
+        open_ = (scores - scores[:, :1] + pull)[:, 1:].max(axis=1) > 0
         labels = np.zeros(len(words), np.int64)
-        for low, high in ((0, 8), (8, 16), (16, 32), (32, MAX_SENTENCE)):
-            of = np.flatnonzero(open_ & (sizes > low) & (sizes <= high))
-            if len(of):
-                at = starts[of][:, None] + np.arange(high)
-                inside = np.arange(high) < sizes[of][:, None]
+        starts = np.flatnonzero(open_ & (first | ~np.append(False, open_[:-1])))
+        ends = np.flatnonzero(open_ & (last | ~np.append(open_[1:], False)))
+        scores[starts] += np.where(first[starts, None], 0, self.moves[0])
+        scores[ends] += np.where(last[ends, None], 0, self.moves[:, 0])
+        sizes, high = ends - starts + 1, 1
+        while len(starts):
+            now = sizes <= high
+            at = starts[now][:, None] + np.arange(high)
+            inside = np.arange(high) < sizes[now][:, None]
+            if len(at):
                 labels[at[inside]] = self.viterbi(scores[np.minimum(at, len(words) - 1)], inside)[inside]
+            starts, sizes, high = starts[~now], sizes[~now], 2 * high
         return labels
 
     def viterbi(self, scores: np.ndarray, inside: np.ndarray) -> np.ndarray:
@@ -310,7 +314,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``parts`` of every document: ``start``, ``kind`` (place in
     ``KINDS``) and ``end``, in that order, end exclusive.  Null and empty texts
     have none."""
-    field = documents.sparkSession.sparkContext.broadcast(ChainField())
+    field = ChainField()
     part = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,7 +322,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
             texts = batch.column("text").to_pylist()
             words = [t.split() for t in texts]
             ends = np.cumsum([len(w) for w in words])
-            labels = np.split(field.value.decode([w for ws in words for w in ws]), ends[:-1])
+            labels = np.split(field.decode([w for ws in words for w in ws]), ends[:-1])
             rows = []
             for text, own in zip(texts, labels):
                 text = text.decode("utf-8", "replace")

@@ -51,6 +51,15 @@ def test_proximity(spark, documents):
     assert got == {1: (["p"], []), 2: ([], ["p"]), 3: ([], []), 4: ([], [])}
 
 
+def test_near_match_at_the_start_counts_for_its_own_document(spark, documents):
+    item = "one two three four five six seven eight nine ten"
+    # All words but "two" are frequent, so the match is proposed from there.
+    docs = documents([(1, item.replace("two ", "") * 3), (2, item.replace("one two", "two one"))])
+    items = spark.createDataFrame([("p", item)], "item_id string, text string")
+    got = {r.doc_id: r.near_items for r in search_phrases(build_index(docs), items, tolerance=2).collect()}
+    assert got == {1: [], 2: ["p"]}
+
+
 def test_empty_tables(spark, documents):
     items = spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in find_contamination(documents([(1, "a b")]), items).collect()] == [0]

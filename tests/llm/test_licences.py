@@ -1,6 +1,6 @@
 import re
 
-from hitlog.llm.licences import CUES, RULES, SENTENCES, find_licences
+from hitlog.llm.licences import CUES, RULES, SENTENCES, SPDX, find_licences
 
 MIT = """Copyright 2020 Someone
 Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -80,7 +80,45 @@ NOTICES = (
     "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    GPL.replace("GNU General", "GNU Lesser General"),
+    GPL_2.replace("GNU General", "GNU Lesser General").replace("program", "library").replace("version 2", "version 2.1"),
+    GPL.replace("GNU General", "GNU Affero General"),
+    "This work is licensed under CC0 1.0.",
+    """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain
+worldwide. This software is distributed without any warranty.""",
+    """                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION""",
+    """                    GNU GENERAL PUBLIC LICENSE
+                       Version 2, June 1991
+
+ Copyright (C) 1989, 1991 Free Software Foundation, Inc.,""",
+    """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+""",
+    """                  GNU LESSER GENERAL PUBLIC LICENSE
+                       Version 2.1, February 1999
+""",
+    """                   GNU LESSER GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+""",
+    """                    GNU AFFERO GENERAL PUBLIC LICENSE
+                       Version 3, 19 November 2007
+""",
+    """Mozilla Public License Version 2.0
+==================================
+
+1. Definitions""",
+    """Creative Commons Legal Code
+
+CC0 1.0 Universal
+
+    CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM""",
     "All rights reserved.",
+    *(f"// SPDX-License-Identifier: {name}\nint main() {{}}" for name in SPDX),
 )
 
 
@@ -102,6 +140,8 @@ def test_rules_match_in_order(spark, documents, odd_rows):
         102: ("Licensed under the Apache License, Version 2.0. All rights reserved.", ["Apache-2.0", "all rights reserved"]),
         103: ('Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.', ["Apache-2.0"]),
         104: ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
+        107: (NOTICES[0].replace("the copyright holder", "Example Inc."), ["BSD-3-Clause"]),
+        108: (NOTICES[0].replace("the copyright holder nor the names of its", "the University nor the names of any"), ["BSD-3-Clause"]),
         105: ("A licence to fish is required.", []),
         106: (MIT.split("\n\n")[1] + "\n\n" + MIT.split("\n\n")[0], []),
     }

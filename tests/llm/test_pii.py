@@ -52,6 +52,23 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert value(field.decode(sentence)) == max(map(value, itertools.product(range(len(LABELS)), repeat=n)))
 
 
+def test_long_sentences_are_decoded_as_a_whole():
+    field, random = ChainField(rounds=60), np.random.default_rng(2)
+    vocabulary = b"My name is Ada Moor Dr. Mr. Passport no. X12345 lost SSN 078-05-1120 and the a of , Old".split()
+    for size in (1, 2, 70, 500):
+        sentence = [vocabulary[i] for i in random.integers(0, len(vocabulary), size)]
+        scores = field.emissions(field.neighbours(field.features(sentence), [0], [size - 1], (0, 9)))
+        whole = field.viterbi(scores[None], np.ones((1, size), bool))[0]
+        assert (field.decode(sentence) == whole).all() and (size < 70 or whole.any())
+
+
+def test_names_are_found_anywhere_in_a_long_sentence(documents):
+    # Made-up person.
+    texts = {n: " ".join(["word"] * n + ["and Mr. Karl Weber came home"] + ["word"] * (200 - n)) for n in range(0, 201, 3)}
+    for row in find_personal_data(documents(list(texts.items()))).collect():
+        assert [texts[row.doc_id][p.start : p.end] for p in row.parts] == ["Karl Weber"], row.doc_id
+
+
 def test_names_and_numbers_in_sentences_not_learned_from(spark, documents, odd_rows):
     texts = {
         100: "é Please call Mr. Karl Weber, and say hello.",
