@@ -7,8 +7,9 @@ the selection runs in three distributed steps:
 2. sum those counts per value bucket -- sixteen buckets per power of two,
    so at most about a thousand rows for 64-bit values -- and find, from this
    small histogram, the bucket holding each target rank;
-3. rank only the distinct values inside those few buckets with a window
-   partitioned by bucket, and pick the value at each target rank.
+3. cut the values of each of those buckets into a thousand ranges, go on with
+   the one that holds the rank, and so on until it holds a single value.  (Per group,
+   where buckets are small, a window over the bucket's distinct values does.)
 
 The bucket function is monotone in the value, so cumulative bucket counts
 follow value order.
@@ -18,12 +19,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitlog.session import checkpoint_root
 
 _SUB_BUCKETS = 16
+_RANGES = 1000
 
 
 def _fraction(q: float) -> tuple[int, int]:
@@ -61,7 +63,7 @@ def nearest_rank_values(df: DataFrame, col: str, quantiles: dict[str, float]) ->
         .withColumn("bucket", _bucket(F.col("v")))
         .checkpoint()
     )
-    hist = counts.groupBy("bucket").agg(F.sum("cnt").alias("cnt"), F.max("v").alias("vmax")).collect()
+    hist = counts.groupBy("bucket").agg(F.sum("cnt").alias("cnt"), F.min("v").alias("vmin"), F.max("v").alias("vmax")).collect()
     hist.sort(key=lambda r: r["bucket"])
     n = sum(r["cnt"] for r in hist)
     names = list(quantiles)
@@ -69,32 +71,35 @@ def nearest_rank_values(df: DataFrame, col: str, quantiles: dict[str, float]) ->
         schema = "counted bigint, " + ", ".join(f"{name} bigint" for name in names) + ", max_size bigint"
         return spark.createDataFrame([(0, *([None] * (len(names) + 1)))], schema)
 
-    targets = {}
-    for name in names:
-        rank = max(1, _ceil_rank(quantiles[name], n))
-        before = 0
-        for r in hist:
-            if before + r["cnt"] >= rank:
-                targets[name] = (r["bucket"], rank - before)
-                break
-            before += r["cnt"]
-    wanted = sorted({b for b, _ in targets.values()})
-    order = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        counts.where(F.col("bucket").isin(wanted))
-        .withColumn("upto", F.sum("cnt").over(order))
-        .withColumn("from", F.col("upto") - F.col("cnt") + 1)
-    )
-    picks = [
-        F.max(F.when((F.col("bucket") == b) & (F.col("from") <= r) & (F.col("upto") >= r), F.col("v"))).alias(name)
-        for name, (b, r) in targets.items()
-    ]
-    max_size = hist[-1]["vmax"]
-    return ranked.agg(*picks).select(
-        F.lit(n).cast("bigint").alias("counted"),
-        *[F.col(name).cast("bigint") for name in names],
-        F.lit(max_size).cast("bigint").alias("max_size"),
-    )
+    found = {name: _narrow(hist, max(1, _ceil_rank(q, n))) for name, q in quantiles.items()}
+    while open_ := {name: place for name, place in found.items() if place[0] < place[1]}:
+        parts = {name: [] for name in open_}
+        for row in counts.select(F.explode(_parts(open_)).alias("part"), "v", "cnt").groupBy("part").agg(
+            F.sum("cnt").alias("cnt"), F.min("v").alias("vmin"), F.max("v").alias("vmax")
+        ).collect():
+            parts[row.part.name].append(row)
+        found |= {name: _narrow(sorted(parts[name], key=lambda r: r.vmin), rank) for name, (_, _, rank) in open_.items()}
+    schema = ", ".join(f"{name} bigint" for name in ("counted", *names, "max_size"))
+    return spark.createDataFrame([(n, *(found[name][0] for name in names), hist[-1]["vmax"])], schema)
+
+
+def _narrow(parts: list[Row], rank: int) -> tuple[int, int, int]:
+    """Least and largest value of the part that holds a rank, and the rank's
+    place in it.  Parts come in the order of their values."""
+    for part in parts:
+        if part["cnt"] >= rank:
+            return part["vmin"], part["vmax"], rank
+        rank -= part["cnt"]
+    raise ValueError("rank beyond the number of values")
+
+
+def _parts(ranges: dict[str, tuple[int, int, int]]) -> Column:
+    """The ranges that a value ``v`` lies in, each with its thousandth."""
+    found = []
+    for name, (low, high, _) in ranges.items():
+        nth = F.call_function("div", F.col("v") - F.lit(low).cast("bigint"), F.lit((high - low) // _RANGES + 1).cast("bigint"))
+        found.append(F.when(F.col("v").between(low, high), F.struct(F.lit(name).alias("name"), nth.alias("nth"))))
+    return F.array_compact(F.array(*found))
 
 
 def nearest_rank_by(df: DataFrame, keys: list[str], col: str, q: float, name: str) -> DataFrame:

@@ -91,7 +91,8 @@ def test_decoded_endpoints_fold_spellings(spark):
 def test_pagerank_matches_power_iteration(spark):
     edges = [("a", "b", 1), ("a", "c", 2), ("b", "c", 1), ("c", "a", 1), ("c", "c", 1), ("d", "a", 3), ("b", "e", 1)]
     df = spark.createDataFrame(edges, "src string, dst string, w long")
-    got = {r["node"]: r["rank"] for r in pagerank(df).collect()}
+    # Blocks of one link split every page with more.
+    got = {r["node"]: r["rank"] for r in pagerank(df, block_links=1).collect()}
     nodes = sorted({e[0] for e in edges} | {e[1] for e in edges})
     idx = {v: i for i, v in enumerate(nodes)}
     n = len(nodes)
@@ -124,3 +125,14 @@ def test_nearest_rank_by_group(spark):
     for server in {r[0] for r in rows}:
         values = sorted(v for s, v in rows if s == server)
         assert got[server] == values[math.ceil(len(values) / 2) - 1], server
+
+
+def test_percentiles_of_many_different_values(spark):
+    """One power of two holds nearly all values; others lie at both ends."""
+    rnd = random.Random(12)
+    values = [rnd.randint(1 << 40, (1 << 40) + (1 << 36)) for _ in range(5000)] + [-(1 << 62), -5, 0, 0, (1 << 63) - 1]
+    quantiles = {"p1": 0.0001, "p50": 0.5, "p95": 0.95, "p100": 1.0}
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "size bigint")
+    got = nearest_rank_values(df, "size", quantiles).first().asDict()
+    want = {name: sorted(values)[math.ceil(q * len(values)) - 1] for name, q in quantiles.items()}
+    assert got == {"counted": len(values), **want, "max_size": max(values)}
