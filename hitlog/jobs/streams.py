@@ -9,14 +9,18 @@ call stopped: nothing is appended twice and nothing is lost.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitlog.functions.grammar import BRONZE_FIELDS
 from hitlog.jobs.core import store_for
 from hitlog.jobs.reports import logged_ctes_sql
 from hitlog.jobs.core import SILVER_OF_LINES_SQL, silver_ctes_sql
+from hitlog.plans.changes import silver_changes
+from hitlog.sinks.catalog import OVERWRITE
 from hitlog.sources.tables import ACCESS_LINES, COLLECTOR_RECORDS, dataset_path, read_access_lines, read_dataset
 from hitlog.streaming.ingest import (
     BronzeIngest,
@@ -77,6 +81,18 @@ def merge_collector_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.run_once(read_dataset(spark, data_dir, COLLECTOR_RECORDS))
 
 
+def silver_changes_since(spark: SparkSession, data_dir: str, since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
+    """What changed in the collector's silver after ``since`` and up to ``until``,
+    for copies of it that follow; by default the 48 hours up to the latest landing.
+    Written anew to the table ``changes.access_logs``."""
+    records = read_dataset(spark, data_dir, COLLECTOR_RECORDS)
+    end = F.lit(until) if until else F.timestamp_micros(F.lit(records.agg(F.unix_micros(F.max("landed_at"))).first()[0]).cast("long"))
+    start = F.lit(since) if since else end - F.expr("INTERVAL 48 HOURS")
+    store = store_for(spark, data_dir, COLLECTOR_RECORDS)
+    store.write(silver_changes(records, start, end), "changes.access_logs", OVERWRITE)
+    return store.read("changes.access_logs")
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze from the line stream, once per line position, earliest landing;
     rejected lines go to a quarantine table."""
@@ -129,10 +145,24 @@ STREAM_SILVER_UPSERT_SQL = SILVER_OF_LINES_SQL + "SELECT * FROM silver"
 
 REFRESH_SILVER_DATES_SQL = SILVER_OF_LINES_SQL + "SELECT *, CAST(timestamp_normalized AS DATE) AS event_date FROM silver"
 
-MERGE_COLLECTOR_FEED_SQL = silver_ctes_sql("SELECT " + ", ".join(f'"{c}"' for c in BRONZE_FIELDS) + """ FROM (
-  SELECT *, row_number() OVER (PARTITION BY delivery_id, position ORDER BY landed_at DESC) AS nth FROM collector_records
+def _collector_silver_sql(landed: str) -> str:
+    """Silver of the collector's records that meet a condition on their landing."""
+    return silver_ctes_sql("SELECT " + ", ".join(f'"{c}"' for c in BRONZE_FIELDS) + f""" FROM (
+  SELECT *, row_number() OVER (PARTITION BY delivery_id, position ORDER BY landed_at DESC) AS nth FROM collector_records WHERE {landed}
 ) WHERE nth = 1""") + "SELECT * FROM silver"
 
+
+MERGE_COLLECTOR_FEED_SQL = _collector_silver_sql("true")
+
+SILVER_CHANGES_SINCE_SQL = f"""WITH now AS ({MERGE_COLLECTOR_FEED_SQL}), then_ AS ({_collector_silver_sql(
+    "landed_at <= (SELECT max(landed_at) - INTERVAL 48 HOUR FROM collector_records)")})
+SELECT CASE WHEN then_.client_ip IS NULL THEN 'insert' ELSE 'update' END AS change, now.*
+FROM now LEFT JOIN then_ USING (client_ip, "timestamp")
+WHERE NOT EXISTS (SELECT 1 FROM (SELECT now.* INTERSECT SELECT then_.*))
+UNION ALL
+SELECT 'delete', client_ip, "timestamp", NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM then_ ANTI JOIN now USING (client_ip, "timestamp")"""
+
 STREAM_REQUESTS_PER_MINUTE_SQL = _LOGGED + """SELECT date_trunc('minute', ts) AS window_start,
   date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end, count(*) AS requests,
   count(*) FILTER (WHERE response_category = 'Client Error') AS client_errors,
