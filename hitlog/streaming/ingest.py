@@ -407,10 +407,15 @@ class RecordMerge(SliceStore):
     """Silver of collector records that are delivered again and corrected.
 
     Every delivery of a record is kept, and the latest of each counts, so a
-    correction takes back what the corrected one did to silver.  Runs may be
-    stopped at any point: the next one goes on from the complete slices.
+    correction takes back what the corrected one did to silver.  Silver is stored by UTC
+    date, and only dates that a changed record falls on, before or after, are built
+    anew.  Runs may be stopped at any point: the next one goes on from the complete slices.
     """
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.table = PartTable(spark, self.root + "/silver", SILVER_SCHEMA)
+
     def run_once(self, landed: DataFrame) -> DataFrame:
         """Take in the records not yet held and return silver.  A run without
         new records writes nothing."""
@@ -421,16 +426,21 @@ class RecordMerge(SliceStore):
         if not new.isEmpty():
             latest += 1
             self._write(new.select(*RECORD_KEY, *BRONZE_FIELDS), "records", latest)
-        if latest >= 0 and latest not in self._complete("silver"):
-            self._write(clean_requests(self.counting()), "silver", latest)
-        current = [f for n, f in self._complete("silver").items() if n == latest]
-        return self._read("silver", current, SILVER_SCHEMA).select(*SILVER_FIELDS)
+        if latest > self.table.version():
+            parted = lambda rows: rows.withColumn("event_date", utc_date(parse_instant(F.col("timestamp")))).withColumn("part", date_part("event_date"))
+            counting = self._counting()
+            changed = counting.where(~F.col("old").eqNullSafe(F.col("new")))
+            touched = part_names(parted(changed.select(F.explode(F.array_compact(F.array("old", "new"))).alias("row")).select("row.*")))
+            rows = clean_requests(parted(counting.select("new.*")).where(F.col("part").isin(touched)))
+            self.table.replace(parted(rows).drop("event_date") if touched else None, latest, drop=touched)
+        return self.table.read()
 
-    def counting(self) -> DataFrame:
-        """The latest delivery of each record."""
+    def _counting(self) -> DataFrame:
+        """The latest delivery of each record, as ``new``, and the one that counted
+        when silver was last written, as ``old``."""
         records = self._read("records", self._complete("records").values(), RECORD_SCHEMA)
-        row = F.max_by(F.struct(*BRONZE_FIELDS), "landed_at").alias("row")
-        return records.groupBy("delivery_id", "position").agg(row).select("row.*")
+        row, written = F.struct(*BRONZE_FIELDS), F.when(F.col("number") <= self.table.version(), F.col("landed_at"))
+        return records.groupBy("delivery_id", "position").agg(F.max_by(row, "landed_at").alias("new"), F.max_by(row, written).alias("old"))
 
 
 def _dated(rows: DataFrame) -> DataFrame:

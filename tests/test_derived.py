@@ -75,8 +75,20 @@ def test_corrections_take_back_what_they_correct(spark, scratch):
     assert run(*first) == [("a", "/1")]
     # The correction moves the record to no client, and the one that lost to it is back.
     assert run(*first, record(1, 6, None, "/1")) == [("a", "/2")]
-    before = sorted(os.listdir(scratch + "/silver"))
+    before = sorted(os.listdir(scratch + "/silver/parts"))
     # An earlier delivery that turns up late changes nothing, and neither does a rerun.
     assert run(*first, record(1, 6, None, "/1")) == [("a", "/2")]
-    assert sorted(os.listdir(scratch + "/silver")) == before
+    assert sorted(os.listdir(scratch + "/silver/parts")) == before
     assert run(record(1, 4, "b", "/0")) == [("a", "/2")]
+
+
+def test_a_correction_rewrites_only_the_dates_it_touches(spark, scratch):
+    # Made-up records on three days; one moves from the first to the second.
+    record = lambda delivery, landed, day: (delivery, 1, at(landed), "a", f"0{day}/May/2026:10:00:00 +0000", "GET", "/", "HTTP/1.1", "200", "1")
+    merge = RecordMerge(spark, scratch)
+    merge.run_once(spark.createDataFrame([record(n, 5, n) for n in (1, 2, 3)], RECORD_SCHEMA))
+    before = merge.table.parts()
+    rows = merge.run_once(spark.createDataFrame([record(1, 6, 2)], RECORD_SCHEMA)).collect()
+    after = merge.table.parts()
+    assert sorted(r.timestamp[:2] for r in rows) == ["02", "03"]
+    assert set(before) - set(after) == {"2026-05-01"} and after["2026-05-03"] == before["2026-05-03"] and after["2026-05-02"] != before["2026-05-02"]
