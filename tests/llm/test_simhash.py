@@ -1,10 +1,11 @@
 import random
 import re
 
+import pytest
 import xxhash
 
 from hitlog.operators.components import connected_components
-from hitlog.llm.simhash import near_duplicates, near_pairs, simhash
+from hitlog.llm.simhash import near_duplicates, near_links, simhash
 
 
 def components(nodes, edges):
@@ -42,10 +43,29 @@ def test_all_close_pairs_are_found(spark):
                 flipped ^= 1 << b
             prints.add(flipped - (1 << 64) if flipped >> 63 else flipped)
     want = {(a, b) for a in prints for b in prints if a < b and ((a ^ b) % (1 << 64)).bit_count() <= 4}
-    got = near_pairs(spark.createDataFrame([(p,) for p in prints], "fingerprint long")).collect()
+    got = near_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long")).collect()
     assert len(got) == len(want) > 100 and set(map(tuple, got)) == want
 
 
+@pytest.mark.parametrize("max_bits", [2, 3, 4])
+def test_crowded_halves_connect_the_same_fingerprints_with_fewer_links(spark, max_bits):
+    rng = random.Random(max_bits)
+    # All fingerprints within two bits of one, and a loose group.
+    prints = {0x0123456789ABCDEF ^ (1 << i | 1 << j) for i in range(64) for j in range(i + 1)} | {0x0123456789ABCDEF}
+    for _ in range(60):
+        flipped = 0x8123456700000001 - (1 << 64)
+        for b in rng.sample(range(63), rng.randrange(5)):
+            flipped ^= 1 << b
+        prints.add(flipped)
+    prints = {p - (1 << 64) if p >> 63 == 1 else p for p in prints}
+    pairs = [(a, b) for a in prints for b in prints if a < b and ((a ^ b) % (1 << 64)).bit_count() <= max_bits]
+    rows = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    got = [tuple(r) for r in near_links(rows, max_bits, crowd=20).collect()]
+    assert all(((a ^ b) % (1 << 64)).bit_count() <= max_bits for a, b in got)
+    assert components(prints, got) == components(prints, pairs)
+    assert len(got) == len(set(got)) and (max_bits < 4 or len(got) < len(pairs) / 10)
+
+
 def test_groups_match_brute_force(spark, documents, odd_rows):
     rng = random.Random(5)
     rows = list(odd_rows)
