@@ -19,8 +19,11 @@ from hitlog.operators.clean import SILVER_FIELDS
 from hitlog.operators.overlap import overlap_groups
 from hitlog.operators.parse import logged_requests, reject_malformed
 from hitlog.operators.sessions import session_funnel as _session_funnel
+from hitlog.operators.sessions import viewed_products
+from hitlog.operators.together import seen_together
 from hitlog.plans.model import star_tables, traffic_totals
 from hitlog.plans.recovery import recover_requests
+from hitlog.plans.releases import publish_checked
 from hitlog.session import checkpoint_root
 from hitlog.sinks.catalog import OVERWRITE
 from hitlog.sources.tables import read_access_lines
@@ -29,6 +32,8 @@ PSEUDONYM_KEY = "spark.hitlog.pseudonymKey"
 FUNNEL_STEPS = ("/products/", "/cart", "/checkout")
 LEAST_PROBED_URLS = 3
 LEAST_PROBE_OVERLAP = 0.5
+RELATED_PRODUCTS = 10
+LEAST_SHARED_SESSIONS = 2
 
 
 def build_dimensional_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +91,20 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _session_funnel(requests, FUNNEL_STEPS)
 
 
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, those most often viewed in the same visits, for "others
+    also viewed" lists."""
+    requests = silver_of(spark, data_dir).select("client_ip", F.col("timestamp_normalized").alias("ts"), "request_url")
+    related = seen_together(viewed_products(requests), ["client_ip", "session_no"], RELATED_PRODUCTS, LEAST_SHARED_SESSIONS)
+    return related.toDF("product", "rank", "related_product", "shared_sessions", "score")
+
+
+def publish_checked_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all eight tables aside and publish them together if they pass their
+    checks.  Read them with ``hitlog.plans.releases.published_tables``."""
+    return publish_checked(spark, read_access_lines(spark, data_dir), f"{data_dir.rstrip('/')}/access_lines")
+
+
 # --- the same results in SQL -----------------------------------------------------
 
 BUILD_DIMENSIONAL_MODEL_SQL = SILVER_OF_LINES_SQL + f"""SELECT CAST(timestamp_normalized AS DATE) AS event_date, response_category, request_method,
@@ -152,3 +171,29 @@ COORDINATED_SCANNER_GROUPS_SQL = logged_ctes_sql().replace("WITH", "WITH RECURSI
   SELECT a AS client_ip, least(a, min(b)) AS group_id FROM reached GROUP BY a
 )
 SELECT client_ip, group_id, count(*) OVER (PARTITION BY group_id) AS group_clients, n AS probed_urls FROM groups JOIN clients USING (client_ip)"""
+
+RELATED_PRODUCTS_SQL = SESSIONS_SQL.rstrip() + r""", views AS (
+  SELECT DISTINCT s.client_ip, session_no, regexp_extract(request_url, '^/products/([^/?#]+)', 1) AS product
+  FROM sessions s JOIN silver r ON r.client_ip = s.client_ip AND timestamp_normalized BETWEEN session_start AND session_end
+  WHERE regexp_matches(request_url, '^/products/[^/?#]')
+), sizes AS (
+  SELECT product, count(*) AS n FROM views GROUP BY 1
+), pairs AS (
+  SELECT a.product, b.product AS related_product, count(*) AS shared_sessions
+  FROM views a JOIN views b ON a.client_ip = b.client_ip AND a.session_no = b.session_no AND a.product <> b.product
+  GROUP BY 1, 2 HAVING count(*) >= 2
+), scored AS (
+  SELECT pairs.*, shared_sessions / (a.n + b.n - shared_sessions) AS score
+  FROM pairs JOIN sizes a ON a.product = pairs.product JOIN sizes b ON b.product = related_product
+)
+SELECT product, CAST(row_number() OVER (PARTITION BY product ORDER BY score DESC, related_product) AS INT) AS rank,
+  related_product, shared_sessions, score FROM scored QUALIFY rank <= 10"""
+
+PUBLISH_CHECKED_REFRESH_SQL = SILVER_OF_LINES_SQL + rf""", checks AS (
+  SELECT 'rejected_lines' AS check_name, count(*) AS checked, count_if(NOT regexp_matches(value, '{LINE_PATTERN_RE2}')) AS failed FROM access_lines
+  UNION ALL SELECT 'unparsed_times', count(*), count_if(timestamp_normalized IS NULL) FROM silver
+  UNION ALL SELECT 'unknown_status', count(*), count_if(NOT coalesce(regexp_full_match(response_code, '[0-9]{{3}}'), false)) FROM silver
+), shares AS (
+  SELECT *, CASE WHEN checked = 0 THEN 0 ELSE failed / checked END AS share FROM checks
+)
+SELECT check_name, checked, CAST(failed AS BIGINT) AS failed, share, share <= 0.05 AS passed, bool_and(share <= 0.05) OVER () AS published FROM shares"""

@@ -72,10 +72,12 @@ def version_name() -> str:
 class TableStore:
     """Named tables (``[catalog.]database.table``) stored as version folders."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, namespace: str = "default", fmt: str = "parquet", catalog: str | None = None):
-        """``catalog`` goes before table names that have none."""
+    def __init__(self, spark: SparkSession, root: str | None = None, namespace: str = "default", fmt: str = "parquet", catalog: str | None = None, listed: bool = True):
+        """``catalog`` goes before table names that have none.  The tables of a store
+        that is not ``listed`` stay out of the catalog."""
         self.spark = spark
         self.catalog = catalog
+        self.listed = listed
         base = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         require_shared(spark, base)
         self.base = f"{base}/hitlog_store"
@@ -111,7 +113,7 @@ class TableStore:
 
     def is_foreign(self, name: str) -> bool:
         """True for a table of this name that no store made."""
-        location = self._catalog_location(name)
+        location = self._catalog_location(name) if self.listed else None
         return location is not None and "/hitlog_store/v" not in location
 
     def exists(self, name: str) -> bool:
@@ -119,12 +121,16 @@ class TableStore:
         return self._latest(name) is not None or self.is_foreign(name)
 
     def ensure_database(self, db: str) -> None:
+        if not self.listed:
+            return
         db = f"{self.catalog}.{db}" if self.catalog and "." not in db else db
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(db)}")
 
     def _register(self, name: str, path: str) -> None:
         """Point the catalog at a version.  An entry with other columns is
         replaced, any other one just moved, so it is never missing."""
+        if not self.listed:
+            return
         name = self._full(name)
         location = self._catalog_location(name)
         if location is not None and location.removeprefix("file:").rstrip("/") == path.removeprefix("file:").rstrip("/"):
