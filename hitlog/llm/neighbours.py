@@ -36,11 +36,16 @@ KEPT_ANSWERS = 1 << 20
 
 
 class KMeansTree:
-    """Nodes of a tree; a node without children is a leaf."""
+    """The centre and the children of each node; a node without children is a leaf."""
 
-    def __init__(self, sample: np.ndarray, seed: int = 1):
-        self.centres: list[np.ndarray] = [sample.mean(axis=0) if len(sample) else np.zeros(0)]
-        self.children: list[np.ndarray] = [np.empty(0, np.int64)]
+    def __init__(self, centres: np.ndarray, children: list[np.ndarray]):
+        self.centres, self.children = centres, children
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, seed: int = 1) -> KMeansTree:
+        """Split the sample into ever smaller clusters."""
+        all_centres = [sample.mean(axis=0) if len(sample) else np.zeros(0)]
+        children = [np.empty(0, np.int64)]
         random = np.random.default_rng(seed)
         open_nodes = [(0, sample)]
         while open_nodes:
@@ -54,12 +59,12 @@ class KMeansTree:
             nearest = squared_distances(rows, centres).argmin(axis=1)
             if (nearest == nearest[0]).all():
                 continue
-            self.children[node] = len(self.centres) + np.arange(len(centres))
+            children[node] = len(all_centres) + np.arange(len(centres))
             for k, centre in enumerate(centres):
-                open_nodes.append((len(self.centres), rows[nearest == k]))
-                self.centres.append(centre)
-                self.children.append(np.empty(0, np.int64))
-        self.centres = np.array(self.centres)
+                open_nodes.append((len(all_centres), rows[nearest == k]))
+                all_centres.append(centre)
+                children.append(np.empty(0, np.int64))
+        return cls(np.array(all_centres), children)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector, by the nearest centre at every branching."""
@@ -141,10 +146,9 @@ def best_of(rows: DataFrame, k: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def calibrate_visits(tree: KMeansTree, indexed: DataFrame, probes: list, k: int, recall: float) -> int:
-    """Leaves to visit so that ``recall`` of the probes' exact neighbours among
-    all rows of ``indexed`` are in them."""
-    points = np.array([p.vector for p in probes], float)
+def calibrate_visits(tree: KMeansTree, indexed: DataFrame, probes: np.ndarray, points: np.ndarray, k: int, recall: float) -> int:
+    """Leaves to visit so that ``recall`` of the exact neighbours of ``points``, the
+    vectors of the ids ``probes``, among all rows of ``indexed`` are in them."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +160,7 @@ def calibrate_visits(tree: KMeansTree, indexed: DataFrame, probes: list, k: int,
 
     truth = best_of(indexed.mapInArrow(scan, "query_id long, vec_id long, leaf long, score double"), k + 1).collect()
     order = [{leaf: n for n, leaf in enumerate(tree.best_bins(point), start=1)} for point in points]
-    needed = sorted(order[r.query_id][r.leaf] for r in truth if r.vec_id != probes[r.query_id].vec_id)
+    needed = sorted(order[r.query_id][r.leaf] for r in truth if r.vec_id != probes[r.query_id])
     return needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))] if needed else 1
 
 
@@ -167,21 +171,24 @@ def search_neighbours(embeddings: DataFrame, queries: str, k: int = 10, sample_s
     rows = in_small_batches(usable_vectors(embeddings))
     copies = Window.partitionBy("vector").orderBy("vec_id")
     useful = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).collect()
-    tree = KMeansTree(np.array([r.vector for r in sample], float))
-    shared = rows.sparkSession.sparkContext.broadcast(tree)
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).toArrow()
+    sample_ids, sample_vectors = sample.column("vec_id").to_numpy(), matrix(sample.column("vector").combine_chunks())
+    tree = KMeansTree.fit(sample_vectors)
+    # Plain arrays, which workers can read without this package.
+    shared = rows.sparkSession.sparkContext.broadcast((tree.centres, tree.children))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = shared.value.leaves_of(matrix(batch.column("vector"))) if batch.num_rows else np.empty(0, np.int64)
+            leaves = KMeansTree(*shared.value).leaves_of(matrix(batch.column("vector"))) if batch.num_rows else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves)], ["vec_id", "vector", "leaf"])
 
     indexed = stored(useful.mapInArrow(assign, "vec_id long, vector array<double>, leaf long"), "neighbours")
-    visits = calibrate_visits(tree, indexed, sample[:PROBES], k, WANTED_RECALL)
+    visits = calibrate_visits(tree, indexed, sample_ids[:PROBES], sample_vectors[:PROBES], k, WANTED_RECALL)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = KMeansTree(*shared.value)
         for batch in batches:
-            bins = [shared.value.best_bins(q, visits) for q in matrix(batch.column("vector"))] if batch.num_rows else []
+            bins = [tree.best_bins(q, visits) for q in matrix(batch.column("vector"))] if batch.num_rows else []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bins, pa.list_(pa.int64()))], ["vec_id", "vector", "leaves"])
 
     # Equal query vectors are searched once, under their smallest id.
