@@ -77,6 +77,9 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD
     table = halves.selectExpr("fingerprint", "half", "bits", "explode(sequence(-1, 31)) AS flipped").selectExpr(
         "fingerprint", "half", "CAST(flipped AS TINYINT) AS flipped", f"(bits ^ {flip}) * 2 + half AS value"
     )
+    # Spark sizes this table by the fingerprints before they multiply, and would
+    # collect all of it for a broadcast.
+    table = table.hint("merge")
     if crowded.isEmpty():
         return _close_pairs(table, max_bits).distinct()
     pairs = _close_pairs(table.join(crowded, "value", "left_anti"), max_bits)
@@ -104,7 +107,7 @@ def _links_in_crowds(table: DataFrame, max_bits: int) -> DataFrame:
     further out.  A centre has at most 2,081 neighbours.
     """
     hubs = table.groupBy("value").agg(F.min("fingerprint").alias("hub"))
-    near_hub = table.join(hubs, "value").where(f"hub <> fingerprint AND bit_count(hub ^ fingerprint) <= {max_bits}")
+    near_hub = table.hint("merge").join(hubs, "value").where(f"hub <> fingerprint AND bit_count(hub ^ fingerprint) <= {max_bits}")
     found = stored(near_hub.selectExpr("hub AS a", "fingerprint AS b").distinct(), "simhash-hubs")
     groups = connected_components(found).withColumnRenamed("node", "fingerprint")
 

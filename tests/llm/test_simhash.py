@@ -47,6 +47,14 @@ def test_all_close_pairs_are_found(spark):
     assert len(got) == len(want) > 100 and set(map(tuple, got)) == want
 
 
+def test_multiplied_fingerprints_are_not_broadcast(spark):
+    """Few distinct fingerprints become 66 times as many rows, which no size
+    estimate foresees."""
+    links = near_links(spark.range(50).selectExpr("xxhash64(id) AS fingerprint").distinct())
+    links.collect()
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("max_bits", [2, 3, 4])
 def test_crowded_halves_connect_the_same_fingerprints_with_fewer_links(spark, max_bits):
     rng = random.Random(max_bits)
