@@ -27,6 +27,9 @@ from hitlog.functions.values import CLIENT_ERROR, SERVER_ERROR, parse_instant, s
 # Words that automated agents commonly put in their user agent (any case).
 AUTOMATION_WORDS = r"(?i)bot|crawl|spider|probe|fetch|check|monitor|curl|wget|python|scan|http-client"
 
+#: Labelled clients in one partition of the training data.
+TRAINING_ROWS = 50_000
+
 FEATURES = (
     "log_requests",
     "automation_agent",
@@ -120,6 +123,14 @@ def _balanced(labelled: DataFrame) -> DataFrame:
     return labelled.join(F.broadcast(weights), "y")
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """``rows`` in as few partitions as their number asks for, cached.  Training
+    passes over them hundreds of times, and in every pass each partition sends a
+    result to the driver."""
+    rows = rows.cache()
+    return rows.repartition(1 + rows.count() // TRAINING_ROWS, "client_ip").cache()
+
+
 def _score(model, rows: DataFrame) -> DataFrame:
     scored = model.transform(rows)
     return scored.select("client_ip", vector_to_array("probability")[1].alias("bot_score"))
@@ -134,7 +145,7 @@ def score_clients(features: DataFrame, labels: DataFrame, folds: int = 3) -> Dat
     so.  No clients give no scores."""
     y = labels.select("client_ip", (F.col("label") == "bot").cast("double").alias("y"))
     fold = F.pmod(F.xxhash64("client_ip"), F.lit(folds))
-    labelled = _balanced(features.join(y, "client_ip").withColumn("fold", fold)).cache()
+    labelled = _gathered(_balanced(features.join(y, "client_ip").withColumn("fold", fold)))
     unlabelled = features.join(y, "client_ip", "left_anti")
     if features.isEmpty():
         return features.select("client_ip", F.lit(0.0).alias("bot_score"), F.lit(False).alias("is_bot"))
