@@ -30,6 +30,8 @@ from hitlog.sources.tables import read_dataset
 WINDOW_WORDS = 10
 SEGMENT_WORDS = 1 << 15
 BENCHMARK_BLOCK_BYTES = 8 << 20
+#: A segment takes some hundred kB; a task holds so many of them when it reads the index.
+SEGMENTS_AT_ONCE = 32
 CANDIDATES_AT_ONCE = 1 << 22
 #: Free positions between documents; phrases and tolerances never bridge them.
 GAP = 64
@@ -91,7 +93,7 @@ def build_index(documents: DataFrame) -> DataFrame:
         ("doc_words", pa.list_(pa.int32())), ("terms", pa.binary()), ("counts", pa.binary()), ("positions", pa.binary()),
     ])
     rows = in_small_batches(documents).select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
-    return stored(rows.mapInArrow(segments, INDEX_SCHEMA), "positional-index")
+    return stored(rows.mapInArrow(segments, INDEX_SCHEMA), "positional-index", SEGMENTS_AT_ONCE)
 
 
 class PhraseBlock:

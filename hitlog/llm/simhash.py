@@ -88,7 +88,8 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD
 
 def _close_pairs(table: DataFrame, max_bits: int) -> DataFrame:
     """All close pairs ``a < b`` among the fingerprints that share a value."""
-    a, b = table.alias("a"), table.alias("b")
+    # A hint reaches only the next join, and ``table`` may already be one's result.
+    a, b = table.hint("merge").alias("a"), table.alias("b")
     # Halves two bits apart meet twice, equal halves 33 times; the order of the
     # flipped bits lets one meeting through.
     one_meeting = "(a.flipped < b.flipped OR (a.flipped = -1 AND b.flipped = -1))"

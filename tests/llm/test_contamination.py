@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from hitlog.llm import contamination
@@ -64,3 +65,11 @@ def test_empty_tables(spark, documents):
     items = spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in find_contamination(documents([(1, "a b")]), items).collect()] == [0]
     assert find_contamination(documents([(1, "a")]).limit(0), items).collect() == []
+
+
+def test_few_segments_are_read_at_once(documents, monkeypatch):
+    """Spark reads a row group of the index into memory as a whole."""
+    monkeypatch.setattr(contamination, "SEGMENT_WORDS", 1)
+    index = contamination.build_index(documents([(i, "some words") for i in range(400)]).coalesce(1))
+    groups = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in index.inputFiles()]
+    assert index.count() == 400 and max(m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)) <= 32

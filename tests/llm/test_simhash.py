@@ -55,6 +55,12 @@ def test_multiplied_fingerprints_are_not_broadcast(spark):
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pairs_beside_a_crowd_are_not_broadcast(spark):
+    rows = spark.range(50).selectExpr("IF(id < 30, id << 32, xxhash64(id)) AS fingerprint")
+    plan = near_links(rows, crowd=20)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "bit_count" in line]
+
+
 @pytest.mark.parametrize("max_bits", [2, 3, 4])
 def test_crowded_halves_connect_the_same_fingerprints_with_fewer_links(spark, max_bits):
     rng = random.Random(max_bits)
