@@ -5,7 +5,7 @@ training documents.  A byte is predicted from the longest known context; if it
 was never seen there, an escape (method C: as likely as the context has different
 successors) leads to the next shorter context, where symbols of the longer one
 are excluded.  The counts stay in stored tables, however large.  Frequent grams (a
-context with its next byte) are scored from a small sorted table, the rest of each
+context with its next byte) are scored from a small table, the rest of each
 text's grams by joins.
 
 Beside it stands a word-unigram score with add-one smoothing.  Frequent words
@@ -40,6 +40,9 @@ SYMBOLS = 255
 END_TOKEN = b" "
 BYTES_AT_ONCE = 1 << 21
 GRAMS_AT_ONCE = 1 << 20
+#: Slots for frequent grams, and an odd number that spreads grams over them.
+SLOT_BITS = 21
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,10 +53,10 @@ def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return grams, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
 
 
-def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each longest context with its next byte as one number, and how often it
-    occurs."""
-    data, parts = np.frombuffer(b"".join(BEFORE + t + END for t in texts), np.uint8), []
+def each_gram(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """The longest context of each byte with the byte itself as one number, in
+    parts of bounded size."""
+    data = np.frombuffer(b"".join(BEFORE + t + END for t in texts), np.uint8)
     for at in range(0, len(data) - ORDER, BYTES_AT_ONCE):
         part = data[at : at + BYTES_AT_ONCE + ORDER]
         size = len(part) - ORDER
@@ -61,8 +64,12 @@ def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         for i in range(1, ORDER + 1):
             grams <<= 8
             grams |= part[i : i + size]
-        parts.append(np.unique(grams[part[ORDER:] != BEFORE[0]], return_counts=True))
-    return add_up(parts)
+        yield grams[part[ORDER:] != BEFORE[0]] if len(texts) > 1 else grams
+
+
+def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of some texts, and how often each occurs."""
+    return add_up([np.unique(grams, return_counts=True) for grams in each_gram(texts)])
 
 
 def count_corpus(documents: DataFrame) -> DataFrame:
@@ -162,26 +169,51 @@ def gram_chances(asked: DataFrame, grams: DataFrame) -> DataFrame:
 
 
 def frequent_grams(grams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent grams in order, and their chances."""
+    """The most frequent grams, from rare to frequent, and their chances."""
     distinct = grams.count()
     least = 0
     if distinct > MAX_GRAMS:
         least = grams.agg(F.percentile_approx("n", 1 - MAX_GRAMS / distinct, 100_000)).first()[0]
-    table = grams.where(F.col("n") > least).select("gram", "chance").toArrow()
-    keys, chances = (table.column(c).to_numpy() for c in ("gram", "chance"))
-    order = np.argsort(keys)
+    table = grams.where(F.col("n") > least).select("gram", "chance", "n").toArrow()
+    keys, chances, n = (table.column(c).to_numpy() for c in ("gram", "chance", "n"))
+    order = np.argsort(n)
     return keys[order], chances[order]
 
 
-def look_up(text: bytes, keys: np.ndarray, chances: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """log10 of the probability of a text's frequent grams, the other grams and
-    how often each of these occurs."""
-    grams, n = grams_of([text])
-    if not len(keys):
-        return 0.0, grams, n
-    at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-    hit = keys[at] == grams
-    return float(chances[at[hit]] @ n[hit]), grams[~hit], n[~hit]
+class GramTable:
+    """Chances of frequent grams.
+
+    Each gram has a slot, which the most frequent one among those that share it
+    takes.  Nearly all bytes of a text are scored from the slots, without sorting;
+    the other grams are looked up in the sorted table of all.
+    """
+
+    def __init__(self, keys: np.ndarray, chances: np.ndarray):
+        self.slot_keys, self.slot_chances = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS)
+        slots = self._slots(keys)
+        # The last one stays, and ``keys`` go from rare to frequent.
+        self.slot_keys[slots], self.slot_chances[slots] = keys, chances
+        order = np.argsort(keys)
+        self.keys, self.chances = keys[order], chances[order]
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * SPREAD >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+    def look_up(self, text: bytes) -> tuple[float, np.ndarray, np.ndarray]:
+        """log10 of the probability of a text's frequent grams, the other grams
+        and how often each of these occurs."""
+        score, parts = 0.0, []
+        for grams in each_gram([text]):
+            slots = self._slots(grams)
+            hit = self.slot_keys.take(slots, mode="clip") == grams
+            score += float(self.slot_chances.take(slots, mode="clip") @ hit)
+            parts.append(np.unique(grams[~hit], return_counts=True))
+        grams, n = add_up(parts)
+        if not len(self.keys):
+            return score, grams, n
+        at = np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)
+        hit = self.keys[at] == grams
+        return score + float(self.chances[at[hit]] @ n[hit]), grams[~hit], n[~hit]
 
 
 def score_texts(documents: DataFrame, counts: DataFrame) -> DataFrame:
@@ -202,15 +234,17 @@ def score_texts(documents: DataFrame, counts: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, chances, frequent = model.value
+        table = GramTable(keys, chances)
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
                 tokens = [*text.lower().split(), END_TOKEN]
-                logs = [frequent.get(t) for t in tokens]
-                rare = [t for t, log in zip(tokens, logs) if log is None]
-                known = [log for log in logs if log is not None]
-                rows.append((number, len(tokens), len(known), sum(known), rare, *look_up(text, keys, chances)))
+                known, rare = list(map(frequent.get, tokens)), []
+                if None in known:
+                    rare = [t for t, log in zip(tokens, known) if log is None]
+                    known = [log for log in known if log is not None]
+                rows.append((number, len(tokens), len(known), sum(known), rare, *table.look_up(text)))
                 number += 1
             columns = zip(*rows) if rows else [[]] * 8
             types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))

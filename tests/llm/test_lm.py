@@ -55,6 +55,16 @@ def test_scores_match_step_by_step_prediction(spark, documents, monkeypatch, max
         assert got[i].base_score == pytest.approx(sum(math.log10((words[w] + 1) / (total + distinct + 1)) for w in own))
 
 
+def test_grams_that_share_a_slot_keep_their_chances(monkeypatch):
+    monkeypatch.setattr(lm, "SLOT_BITS", 3)
+    grams, n = lm.grams_of([b"the cat sat on the mat"])
+    known = np.argsort(n)[3:]
+    table = lm.GramTable(grams[known], -np.arange(1.0, len(known) + 1))
+    score, left, times = table.look_up(b"the cat sat on the mat")
+    assert score == -float(np.arange(1, len(known) + 1) @ n[known])
+    assert left.tolist() == sorted(set(grams.tolist()) - set(grams[known].tolist())) and times.sum() == n.sum() - n[known].sum()
+
+
 def test_chances_add_up_in_every_context(spark, documents):
     grams = fit_grams(count_corpus(documents(list(enumerate(TRAIN)))))
     contexts = {r[0] for r in grams.selectExpr("shiftright(gram, 8)").collect()}
