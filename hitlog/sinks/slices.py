@@ -31,7 +31,8 @@ class SliceStore:
     def _read(self, kind: str, folders: Collection[str], schema: str) -> DataFrame:
         schema += ", number bigint, attempt string"
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            # The condition tells Spark that there are no rows, so it drops joins with them.
+            return self.spark.createDataFrame([], schema).where("false")
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/{kind}").parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, number: int, *partitions: str) -> str:

@@ -1,6 +1,7 @@
 """Incremental and streaming intake: many slices and restarts give the same
 result as one pass, repeats change nothing, and a slice touches only its own parts."""
 
+import glob
 import os
 import tempfile
 
@@ -160,6 +161,17 @@ def test_late_lines_are_quarantined_and_all_others_reach_silver(spark, scratch):
     assert sorted(r.timestamp[:2] for r in tables.silver.read().collect()) == ["05", "06", "07"]
 
 
+def test_a_slice_is_stored_in_one_file_per_bucket_however_many_tasks_hold_it(spark, lines, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        LateLines(spark, scratch).process(lines, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for kind in ("bronze", "quarantine"):
+        buckets = glob.glob(f"{scratch}/{kind}/number=0/attempt=*/bucket=*")
+        assert buckets and all(len(glob.glob(bucket + "/*.parquet")) == 1 for bucket in buckets)
+
+
 @pytest.mark.parametrize("kind", [DatedSilver, SilverMerge, SessionState], ids=lambda k: k.__name__)
 def test_a_slice_replaces_only_touched_dates(spark, scratch, kind):
     # Made-up lines on three days; the second run adds to one of them.
